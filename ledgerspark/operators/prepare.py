@@ -108,6 +108,7 @@ def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None)
         "source_file", "line_no", "loaded_at",
         label_of_path(F.col("source_file")).alias("label"),
         *[filled[c].alias(c) for c in TEXT_COLUMNS if c != "amount"],
+        F.col("account").alias("account_raw"),
         F.col("amount").alias("amount_text"),
         entry_date.alias("entry_date"),
         F.year(entry_date).alias("year"),
@@ -228,10 +229,16 @@ def prepare(staged: DataFrame, prefix: str = SUPPLIER_PREFIX, intervals=INTERVAL
     instead of being quarantined."""
     names = materialize(company_names(staged) if names is None else names)
     lines = supplier_lines(staged, names, prefix)
+    return prepare_lines(lines, names, names.select("company").distinct(), intervals, strict)
+
+
+def prepare_lines(lines: DataFrame, names: DataFrame, companies: DataFrame,
+                  intervals=INTERVALS, strict: bool = False) -> PreparedLedger:
+    """Aggregate typed supplier lines, grouped by their ``company`` column,
+    into the shared preparation."""
     partials = materialize(document_year_partials(lines))
     bounds = materialize(year_bounds_of(partials))
     cutoffs = materialize(interval_cutoffs(bounds, intervals, strict))
-    companies = names.select("company").distinct()
     return PreparedLedger(names, lines, partials, bounds, cutoffs, companies)
 
 
