@@ -75,8 +75,14 @@ def company_names(staged: DataFrame) -> DataFrame:
     so its size follows the number of files, not of lines.
     """
     files = staged.select("source_file").distinct()
-    labels = (files.select(label_of_path(F.col("source_file")).alias("label"))
-              .where(F.col("label").isNotNull()).distinct())
+    labels = files.select(label_of_path(F.col("source_file")).alias("label"))
+    return names_from_labels(labels)
+
+
+def names_from_labels(labels: DataFrame) -> DataFrame:
+    """Company of each distinct non-null ``label``: the smallest label among
+    those equal after accent folding."""
+    labels = labels.where(F.col("label").isNotNull()).distinct()
     folded = labels.withColumn("folded", fold_accents(F.col("label")))
     canon = folded.groupBy("folded").agg(F.min("label").alias("company"))
     return folded.join(canon, "folded").select("label", "company")
@@ -87,17 +93,10 @@ def distinct_lines(staged: DataFrame) -> DataFrame:
     return staged.dropDuplicates(["source_file", "line_no"])
 
 
-def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None) -> DataFrame:
-    """De-duplicated staged lines with every derived column the reports use.
-
-    ``prefix`` keeps only accounts beginning with it; the filter is applied to
-    the stored text, which is equivalent because a filled placeholder '0'
-    never begins with a chart-of-accounts prefix, and so it reaches the scan.
-    """
-    rows = staged.select(*STAGED_COLUMNS)
-    if prefix is not None:
-        rows = rows.where(F.col("account").startswith(prefix))
-    rows = distinct_lines(rows)
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Per-line derived columns (filled text, canonical keys, date, year,
+    exact amount, credit, signed amount, movement flag) and the company
+    label of the file; row-local, so it also runs on a stream."""
     filled = {c: fill_placeholder(F.col(c)) for c in TEXT_COLUMNS}
     for c in KEY_COLUMNS:
         filled[c] = canonical_key(filled[c])
@@ -116,7 +115,6 @@ def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None)
         amount_readable(filled["amount"]).alias("amount_ok"),
         credit.alias("credit"),
     )
-    typed = join_small(typed, names, "label", "left").drop("label")
     return typed.withColumns({
         "signed": signed(F.col("amount"), F.col("credit")).cast(AMOUNT_TYPE),
         "movement": is_movement(F.col("entry_type")),
@@ -124,6 +122,20 @@ def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None)
     })
 
 
+def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None) -> DataFrame:
+    """De-duplicated staged lines with every derived column the reports use.
+
+    ``prefix`` keeps only accounts beginning with it; the filter is applied to
+    the stored text, which is equivalent because a filled placeholder '0'
+    never begins with a chart-of-accounts prefix, and so it reaches the scan.
+    """
+    rows = staged.select(*STAGED_COLUMNS)
+    if prefix is not None:
+        rows = rows.where(F.col("account").startswith(prefix))
+    typed = typed_rows(distinct_lines(rows))
+    return join_small(typed, names, "label", "left").drop("label")
+
+
 CLEAN_COLUMNS = (
     "source_file", "line_no", "loaded_at", "company", "date_raw", "year", "account",
     "account_key", "description", "document", "entry_type", "side", "amount",
@@ -237,6 +249,14 @@ def prepare_lines(lines: DataFrame, names: DataFrame, companies: DataFrame,
     """Aggregate typed supplier lines, grouped by their ``company`` column,
     into the shared preparation."""
     partials = materialize(document_year_partials(lines))
+    return prepare_partials(partials, names, companies, intervals, strict, lines)
+
+
+def prepare_partials(partials: DataFrame, names: DataFrame, companies: DataFrame,
+                     intervals=INTERVALS, strict: bool = False,
+                     lines: DataFrame | None = None) -> PreparedLedger:
+    """Shared preparation from an already aggregated document-year table
+    (kept by incremental and streaming jobs instead of the raw lines)."""
     bounds = materialize(year_bounds_of(partials))
     cutoffs = materialize(interval_cutoffs(bounds, intervals, strict))
     return PreparedLedger(names, lines, partials, bounds, cutoffs, companies)

@@ -7,6 +7,8 @@ lines, de-duplicated staging) also write it under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from ..operators.prepare import (
     PreparedLedger,
     distinct_lines,
 )
-from ..tables import read_table, write_table
+from ..streaming import upsert
+from ..tables import read_table, shared_dir, write_table
 
 LEDGER = "ledger_rows"
 REQUESTS = "report_requests"
@@ -349,3 +352,12 @@ def requested_balance_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_ledger(spark, folder)
     return requests.requested_balance_checks(staged, read_table(spark, folder, REQUESTS),
                                              prepare.company_names(staged))
+
+
+# Incremental maintenance.
+
+def composition_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the staged ledger into a stored composition one load day at a
+    time; the store lives under the shared folder."""
+    store = f"{shared_dir(spark)}/stores/composition-{uuid.uuid4().hex}"
+    return upsert.upsert_by_day(spark, staged_ledger(spark, folder), store)

@@ -69,3 +69,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a large table with a derived side table of checked size."""
     return big.join(bounded(small, max_rows), on, how)
+
+
+def list_children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the entries directly under ``folder`` starting with ``prefix``
+    (empty when the folder does not exist)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith(prefix))
