@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's Python helpers to the workers by value, so executors need
 # no installed copy of the package.
@@ -40,7 +41,7 @@ def _fold_text(s: str | None) -> str | None:
     return decomposed.encode("ascii", "ignore").decode("ascii").lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_udf(s: pd.Series) -> pd.Series:
     return s.map(_fold_text, na_action="ignore")
 
