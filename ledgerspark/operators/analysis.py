@@ -16,6 +16,7 @@ from ..tables import join_small
 from .prepare import ALL_YEARS, PreparedLedger, in_interval, prepared_entries
 from .reconcile import (
     ACCOUNT_KEYS,
+    COMPOSITION_CTES,
     DOCUMENT_KEYS,
     account_balances,
     control_total,
@@ -275,3 +276,88 @@ def supplier_name_resolution(prep: PreparedLedger) -> DataFrame:
     return keyed.join(named, "supplier_key").select(
         "supplier", "supplier_key", F.col("top.supplier").alias("resolved_name"),
         "spellings", "lines", "accounts", "companies")
+
+
+# Reference SQL (DuckDB) for the analyses that have an exact result.
+SUPPLIER_OPEN_TOTALS_SQL = COMPOSITION_CTES + """
+, open_totals AS (
+  SELECT c.company, c.interval_label, c.account_key,
+         arg_min(c.supplier, f.source_file || chr(0) || lpad(CAST(f.line_no AS VARCHAR), 10, '0'))
+           AS supplier,
+         count(*) AS open_documents, CAST(sum(c.balance) AS DECIMAL(38,4)) AS open_total
+  FROM composition c JOIN firsts f USING (interval_label, company, account_key, document)
+  GROUP BY ALL
+)
+"""
+
+SUPPLIER_OPEN_TOTALS_QUERY_SQL = SUPPLIER_OPEN_TOTALS_SQL + "SELECT * FROM open_totals"
+
+TOP_OPEN_ACCOUNTS_SQL = SUPPLIER_OPEN_TOTALS_SQL + """
+SELECT company, rank, account_key, supplier, open_documents, open_total FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY company ORDER BY open_total DESC, account_key)
+                 AS INTEGER) AS rank
+  FROM open_totals WHERE interval_label = 'Todos os anos'
+) WHERE rank <= 10
+"""
+
+COMPOSITION_CONTROL_GAP_SQL = COMPOSITION_CTES + """
+SELECT t.company, t.interval_label, t.total,
+       CAST(coalesce(c.composition, 0) AS DECIMAL(30,4)) AS composition,
+       CAST(t.total - coalesce(c.composition, 0) AS DECIMAL(30,4)) AS gap,
+       coalesce(c.open_documents, 0) AS open_documents
+FROM totals t LEFT JOIN (
+  SELECT company, interval_label, sum(balance) AS composition, count(*) AS open_documents
+  FROM composition GROUP BY ALL
+) c USING (company, interval_label)
+"""
+
+SETTLED_ACCOUNTS_WITH_OPEN_DOCUMENTS_SQL = COMPOSITION_CTES + """
+SELECT a.interval_label, a.company, a.account_key, CAST(a.balance AS DECIMAL(30,4)) AS account_balance,
+       count(*) AS open_documents, CAST(max(abs(d.balance)) AS DECIMAL(30,4)) AS largest
+FROM account_totals a
+JOIN (SELECT interval_label, company, account_key, document, sum(signed) AS balance
+      FROM entries GROUP BY ALL) d USING (interval_label, company, account_key)
+WHERE abs(a.balance) <= 0.009 AND abs(d.balance) > 0.009
+GROUP BY a.interval_label, a.company, a.account_key, a.balance
+"""
+
+COMPANY_YEAR_SUMMARY_SQL = COMPOSITION_CTES + """
+SELECT company, year, count(*) AS lines,
+       count(*) FILTER (WHERE amount IS NULL) AS unreadable_lines,
+       CAST(coalesce(sum(amount) FILTER (WHERE credit), 0) AS DECIMAL(38,4)) AS credits,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT credit), 0) AS DECIMAL(38,4)) AS debits,
+       CAST(coalesce(sum(signed) FILTER (WHERE NOT movement), 0) AS DECIMAL(38,4)) AS opening,
+       CAST(coalesce(sum(signed), 0) AS DECIMAL(38,4)) AS net
+FROM sup WHERE year IS NOT NULL GROUP BY company, year
+"""
+
+MONTHLY_SUPPLIER_MOVEMENT_SQL = COMPOSITION_CTES + """
+SELECT company, account_key, CAST(date_trunc('month', entry_date) AS DATE) AS month,
+       count(*) AS lines,
+       CAST(coalesce(sum(amount) FILTER (WHERE credit), 0) AS DECIMAL(38,4)) AS credits,
+       CAST(coalesce(sum(amount) FILTER (WHERE NOT credit), 0) AS DECIMAL(38,4)) AS debits,
+       CAST(coalesce(sum(amount) FILTER (WHERE credit), 0)
+            - coalesce(sum(amount) FILTER (WHERE NOT credit), 0) AS DECIMAL(38,4)) AS net
+FROM sup WHERE year IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+"""
+
+CUTOFF_YEAR_GAPS_SQL = COMPOSITION_CTES + """
+SELECT c.company, c.interval_label, c.cutoff,
+       coalesce(bool_or(s.year = c.cutoff), false) AS has_rows,
+       CAST(coalesce(sum(s.signed) FILTER (WHERE s.year > c.cutoff AND NOT s.movement), 0)
+            AS DECIMAL(30,4)) AS dropped
+FROM cutoffs c JOIN bounds b USING (company)
+LEFT JOIN sup s ON s.company = c.company AND s.year IS NOT NULL
+WHERE b.min_year IS NOT NULL
+GROUP BY c.company, c.interval_label, c.cutoff
+"""
+
+OPEN_INVOICE_AGING_SQL = COMPOSITION_CTES + """
+SELECT c.company, c.account_key, c.document, c.supplier, c.date_raw, c.balance,
+       CAST(try_strptime(c.date_raw, '%d/%m/%Y') AS DATE) AS invoice_date, a.as_of,
+       CAST(datediff('day', CAST(try_strptime(c.date_raw, '%d/%m/%Y') AS DATE), a.as_of) AS INTEGER)
+         AS age_days
+FROM composition c JOIN (SELECT company, max(entry_date) AS as_of FROM sup GROUP BY company) a
+  USING (company)
+WHERE c.interval_label = 'Todos os anos'
+"""

@@ -89,11 +89,23 @@ def names_from_labels(labels: DataFrame) -> DataFrame:
 
 
 def distinct_lines(staged: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); staged copies are identical."""
-    return staged.dropDuplicates(["source_file", "line_no"])
+    """One row per (source_file, line_no).
+
+    Staged copies of a line are identical in every column, so a plain
+    ``distinct`` gives the same rows as de-duplicating on the key, and it
+    runs as a hash aggregation with map-side combining.
+    """
+    return staged.distinct()
+
+
+def file_companies(staged: DataFrame, names: DataFrame) -> DataFrame:
+    """Company of every distinct staged file (null when its name has none)."""
+    files = staged.select("source_file").distinct().withColumn(
+        "label", label_of_path(F.col("source_file")))
+    return join_small(files, names, "label", "left").select("source_file", "company")
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
+def typed_rows(rows: DataFrame, with_label: bool = True) -> DataFrame:
     """Per-line derived columns (filled text, canonical keys, date, year,
     exact amount, credit, signed amount, movement flag) and the company
     label of the file; row-local, so it also runs on a stream."""
@@ -103,9 +115,9 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     entry_date = parse_entry_date(filled["date_raw"])
     amount = parse_amount(filled["amount"])
     credit = is_credit(filled["side"])
+    label = [label_of_path(F.col("source_file")).alias("label")] if with_label else []
     typed = rows.select(
-        "source_file", "line_no", "loaded_at",
-        label_of_path(F.col("source_file")).alias("label"),
+        "source_file", "line_no", "loaded_at", *label,
         *[filled[c].alias(c) for c in TEXT_COLUMNS if c != "amount"],
         F.col("account").alias("account_raw"),
         F.col("amount").alias("amount_text"),
@@ -132,8 +144,8 @@ def typed_lines(staged: DataFrame, names: DataFrame, prefix: str | None = None)
     rows = staged.select(*STAGED_COLUMNS)
     if prefix is not None:
         rows = rows.where(F.col("account").startswith(prefix))
-    typed = typed_rows(distinct_lines(rows))
-    return join_small(typed, names, "label", "left").drop("label")
+    typed = typed_rows(distinct_lines(rows), with_label=False)
+    return join_small(typed, file_companies(staged, names), "source_file", "left")
 
 
 CLEAN_COLUMNS = (
@@ -170,7 +182,7 @@ def document_year_partials(lines: DataFrame) -> DataFrame:
         F.sum("signed").alias("signed"),
         F.count(F.lit(1)).alias("entries"),
         F.sum(F.when(~F.col("amount_ok"), 1).otherwise(0)).alias("unreadable"),
-        F.min(first).alias("first"),
+        F.min_by(first, F.struct("source_file", "line_no")).alias("first"),
     )
 
 

@@ -198,3 +198,54 @@ SELECT * FROM composition
 CONTROL_TOTAL_SQL = COMPOSITION_CTES + """
 SELECT interval_label, company, total FROM totals
 """
+
+ACCOUNT_BALANCES_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, CAST(balance AS DECIMAL(30,4)) AS balance, entries
+FROM account_totals
+"""
+
+OPEN_ACCOUNTS_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, CAST(balance AS DECIMAL(30,4)) AS balance
+FROM open_accts
+"""
+
+ENTRIES_OF_OPEN_ACCOUNTS_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, source_file, line_no, account_key, document, signed
+FROM entries SEMI JOIN open_accts USING (interval_label, company, account_key)
+"""
+
+DOCUMENT_BALANCES_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document, CAST(balance AS DECIMAL(30,4)) AS balance
+FROM doc_balances
+"""
+
+FILTER_OPEN_ITEMS_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document, CAST(balance AS DECIMAL(30,4)) AS balance
+FROM doc_balances WHERE abs(balance) > 0.009
+"""
+
+FIRST_ENTRY_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document, supplier, date_raw, source_file, line_no
+FROM firsts
+"""
+
+ATTACH_METADATA_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document, supplier, date_raw,
+       CAST(balance AS DECIMAL(30,4)) AS balance
+FROM doc_balances LEFT JOIN firsts USING (interval_label, company, account_key, document)
+"""
+
+REPORT_ORDER_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document,
+       row_number() OVER (PARTITION BY company, interval_label ORDER BY f.source_file, f.line_no)
+         AS position
+FROM composition c JOIN firsts f USING (interval_label, company, account_key, document)
+"""
+
+BALANCE_CHECK_SQL = COMPOSITION_CTES + """
+SELECT company, interval_label, total,
+       CASE WHEN total < 0 THEN '-' ELSE '' END
+         || translate(format('{:,.2f}', CAST(round_even(abs(total), 2) AS DOUBLE)), ',.', '.,')
+         AS total_brl
+FROM totals
+"""
