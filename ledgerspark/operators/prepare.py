@@ -91,11 +91,16 @@ def names_from_labels(labels: DataFrame) -> DataFrame:
 def distinct_lines(staged: DataFrame) -> DataFrame:
     """One row per (source_file, line_no).
 
-    Staged copies of a line are identical in every column, so a plain
-    ``distinct`` gives the same rows as de-duplicating on the key, and it
-    runs as a hash aggregation with map-side combining.
+    Staged copies of a line carry the same text, so grouping by every column
+    but the load time gives the same rows as de-duplicating on the key, and
+    runs as a hash aggregation with map-side combining.  A copy staged again
+    later keeps the earliest load time.
     """
-    return staged.distinct()
+    if "loaded_at" not in staged.columns:
+        return staged.distinct()
+    others = [c for c in staged.columns if c != "loaded_at"]
+    return staged.groupBy(*others).agg(F.min("loaded_at").alias("loaded_at")).select(
+        *staged.columns)
 
 
 def file_companies(staged: DataFrame, names: DataFrame) -> DataFrame:
