@@ -39,14 +39,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+# Attribute marking a DataFrame that is already a stored table.
+MATERIALIZED = "_ledgerspark_stored"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once as a Parquet table in the shared folder and read
     it back: the lineage is cut, and the columnar copy gives the planner
     real sizes for later joins."""
+    if getattr(df, MATERIALIZED, False):
+        return df
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    setattr(stored, MATERIALIZED, True)
+    return stored
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
