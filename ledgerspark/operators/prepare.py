@@ -201,6 +201,16 @@ def year_bounds_of(partials: DataFrame) -> DataFrame:
     )
 
 
+def clamp_to_data(cutoffs: DataFrame, partials: DataFrame) -> DataFrame:
+    """Move each cutoff to the first year at or after it that has lines, so
+    an interval whose first year is empty still counts its opening balances."""
+    years = partials.where(F.col("year").isNotNull()).select("company", "year").distinct()
+    joined = cutoffs.join(F.broadcast(years), "company", "left").where(
+        F.col("year").isNull() | (F.col("year") >= F.col("cutoff")))
+    return joined.groupBy("interval_label", "company").agg(
+        F.coalesce(F.min("year"), F.first("cutoff")).cast("int").alias("cutoff"))
+
+
 def interval_cutoffs(bounds: DataFrame, intervals=INTERVALS, strict: bool = False) -> DataFrame:
     """One row per company and interval with its cutoff year.
 
@@ -251,31 +261,39 @@ class PreparedLedger:
 
 
 def prepare(staged: DataFrame, prefix: str = SUPPLIER_PREFIX, intervals=INTERVALS,
-            names: DataFrame | None = None, strict: bool = False) -> PreparedLedger:
+            names: DataFrame | None = None, strict: bool = False,
+            clamp_cutoff: bool = False) -> PreparedLedger:
     """Clean, filter, aggregate and cut the staged ledger once for all reports.
 
     ``strict`` makes an unreadable supplier-account amount fail the job
-    instead of being quarantined."""
+    instead of being quarantined; ``clamp_cutoff`` moves a cutoff year
+    without lines to the first year of the interval that has some."""
     names = materialize(company_names(staged) if names is None else names)
     lines = supplier_lines(staged, names, prefix)
-    return prepare_lines(lines, names, names.select("company").distinct(), intervals, strict)
+    return prepare_lines(lines, names, names.select("company").distinct(), intervals, strict,
+                         clamp_cutoff)
 
 
 def prepare_lines(lines: DataFrame, names: DataFrame, companies: DataFrame,
-                  intervals=INTERVALS, strict: bool = False) -> PreparedLedger:
+                  intervals=INTERVALS, strict: bool = False,
+                  clamp_cutoff: bool = False) -> PreparedLedger:
     """Aggregate typed supplier lines, grouped by their ``company`` column,
     into the shared preparation."""
     partials = materialize(document_year_partials(lines))
-    return prepare_partials(partials, names, companies, intervals, strict, lines)
+    return prepare_partials(partials, names, companies, intervals, strict, lines, clamp_cutoff)
 
 
 def prepare_partials(partials: DataFrame, names: DataFrame, companies: DataFrame,
                      intervals=INTERVALS, strict: bool = False,
-                     lines: DataFrame | None = None) -> PreparedLedger:
+                     lines: DataFrame | None = None,
+                     clamp_cutoff: bool = False) -> PreparedLedger:
     """Shared preparation from an already aggregated document-year table
     (kept by incremental and streaming jobs instead of the raw lines)."""
     bounds = materialize(year_bounds_of(partials))
-    cutoffs = materialize(interval_cutoffs(bounds, intervals, strict))
+    cutoffs = interval_cutoffs(bounds, intervals, strict)
+    if clamp_cutoff:
+        cutoffs = clamp_to_data(cutoffs, partials)
+    cutoffs = materialize(cutoffs)
     return PreparedLedger(names, lines, partials, bounds, cutoffs, companies)
 
 

@@ -57,3 +57,28 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(reconcile.supplier_composition(prep).collect())
     b = sorted(reconcile.supplier_composition(shuffled).collect())
     assert a == b
+
+
+def test_clamped_cutoff_keeps_opening_balance(spark):
+    staged = spark.createDataFrame(staged_rows(), STAGED_SCHEMA)
+    prep = prepare.prepare(staged, clamp_cutoff=True)
+    got = {r.interval_label: r.total for r in reconcile.control_total(prep).collect()}
+    # The three-year interval starts in 2021, which has no lines; clamped to
+    # 2022 it equals the all-years total.
+    assert got["3 últimos anos"] == got["Todos os anos"]
+
+
+def test_exact_match_selects_one_company(spark):
+    from ledgerspark.operators import catalog
+
+    paths = ["/x/Alfa - 2022.csv", "/x/ALFA-2023.CSV", "/x/Álfa - 2021.csv",
+             "/x/Alfa Norte - 2023.csv", "/x/Alfabeto.csv", "/x/Sul-Norte - 2023.csv"]
+    staged = spark.createDataFrame([(p, 2) for p in paths], "source_file string, line_no int")
+    requests = spark.createDataFrame([(1, "alfa", "Todos os anos", None)],
+                                     "request_id bigint, company_text string, "
+                                     "interval_label string, requested_at timestamp")
+    prefix = {r.source_file for r in catalog.select_company_files(staged, requests).collect()}
+    exact = {r.source_file for r in
+             catalog.select_company_files(staged, requests, match="exact").collect()}
+    assert prefix == set(paths[:5])
+    assert exact == set(paths[:3])
