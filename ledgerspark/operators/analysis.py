@@ -361,3 +361,9 @@ FROM composition c JOIN (SELECT company, max(entry_date) AS as_of FROM sup GROUP
   USING (company)
 WHERE c.interval_label = 'Todos os anos'
 """
+
+OPEN_DOCUMENT_ENTRIES_SQL = COMPOSITION_CTES + """
+SELECT interval_label, company, account_key, document, source_file, line_no, year, date_raw,
+       entry_type, supplier, signed
+FROM entries SEMI JOIN composition USING (interval_label, company, account_key, document)
+"""

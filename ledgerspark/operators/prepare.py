@@ -171,7 +171,10 @@ def supplier_lines(staged: DataFrame, names: DataFrame | None = None,
                    prefix: str = SUPPLIER_PREFIX) -> DataFrame:
     """Typed supplier-account lines of known companies."""
     names = company_names(staged) if names is None else names
-    return typed_lines(staged, names, prefix).where(F.col("company").isNotNull())
+    # The entry text is never used by the reports; leaving it out keeps the
+    # longest column out of the scan and of the de-duplication shuffle.
+    narrow = staged.withColumn("description", F.lit(None).cast("string"))
+    return typed_lines(narrow, names, prefix).where(F.col("company").isNotNull())
 
 
 def document_year_partials(lines: DataFrame) -> DataFrame:
@@ -205,7 +208,7 @@ def clamp_to_data(cutoffs: DataFrame, partials: DataFrame) -> DataFrame:
     """Move each cutoff to the first year at or after it that has lines, so
     an interval whose first year is empty still counts its opening balances."""
     years = partials.where(F.col("year").isNotNull()).select("company", "year").distinct()
-    joined = cutoffs.join(F.broadcast(years), "company", "left").where(
+    joined = join_small(cutoffs, years, "company", "left").where(
         F.col("year").isNull() | (F.col("year") >= F.col("cutoff")))
     return joined.groupBy("interval_label", "company").agg(
         F.coalesce(F.min("year"), F.first("cutoff")).cast("int").alias("cutoff"))
@@ -404,3 +407,68 @@ SELECT interval_label, company, source_file, line_no, account_key, document, ent
        year, cutoff, date_raw, supplier, signed
 FROM entries
 """
+
+# Reference SQL (DuckDB) for the scalar cleaning steps, one row per distinct
+# staged line, read from the stored text before any placeholder fill.
+DISTINCT_STAGED_CTE = """
+WITH staged AS (
+  SELECT DISTINCT ON (source_file, line_no) * FROM ledger_rows
+)
+"""
+
+PARSE_AMOUNT_SQL = DISTINCT_STAGED_CTE + r"""
+, t AS (SELECT source_file, line_no, trim(replace(amount, ',', '.')) AS a FROM staged)
+SELECT source_file, line_no,
+       CASE WHEN a IS NULL OR a = '' THEN CAST(0 AS DECIMAL(20,4))
+            WHEN regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(a AS DECIMAL(20,4)) END AS amount,
+       coalesce(a = '' OR regexp_full_match(a, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), true) AS ok
+FROM t
+"""
+
+CANONICAL_KEY_SQL = DISTINCT_STAGED_CTE + r"""
+SELECT source_file, line_no,
+       regexp_replace(document, '^\s*\+?0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\s*$', '\1\2') AS document,
+       regexp_replace(account_key, '^\s*\+?0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\s*$', '\1\2') AS account_key,
+       regexp_replace(entry_type, '^\s*\+?0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\s*$', '\1\2') AS entry_type
+FROM staged
+"""
+
+PARSE_ENTRY_DATE_SQL = DISTINCT_STAGED_CTE + r"""
+, d AS (
+  SELECT source_file, line_no, date_raw,
+         CASE WHEN regexp_full_match(date_raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+               AND year(try_strptime(date_raw, '%d/%m/%Y')) BETWEEN 1677 AND 2262
+              THEN CAST(try_strptime(date_raw, '%d/%m/%Y') AS DATE) END AS entry_date
+  FROM staged
+)
+SELECT source_file, line_no, date_raw, entry_date, CAST(year(entry_date) AS INTEGER) AS year FROM d
+"""
+
+FILL_PLACEHOLDERS_SQL = DISTINCT_STAGED_CTE + """
+SELECT source_file, line_no,
+""" + ",\n".join(
+    f"       coalesce(nullif(nullif({c}, ''), 'Documento'), '0') AS {c}"
+    for c in ("date_raw", "account", "account_key", "description", "document", "entry_type",
+              "side", "amount", "supplier")) + """
+FROM staged
+"""
+
+FILTER_ACCOUNT_PREFIX_SQL = DISTINCT_STAGED_CTE + """
+SELECT source_file, line_no, account FROM staged
+WHERE starts_with(coalesce(nullif(nullif(account, ''), 'Documento'), '0'), '2.1.2.01')
+"""
+
+SIGNED_AMOUNT_SQL = CLEAN_LEDGER_CTES + """
+SELECT source_file, line_no, side, signed FROM typed WHERE starts_with(account, '2.1.2.01')
+"""
+
+FILTER_YEAR_INTERVAL_SQL = PREPARED_ENTRIES_CTES + """
+SELECT c.interval_label, s.company, s.source_file, s.line_no, s.year, c.cutoff
+FROM sup s JOIN cutoffs c USING (company)
+WHERE s.year >= c.cutoff
+"""
+
+OPENING_BALANCE_ONCE_SQL = PREPARED_ENTRIES_CTES + """
+SELECT interval_label, company, source_file, line_no, year, entry_type FROM entries
+"""

@@ -31,7 +31,7 @@ from ..operators.prepare import (
     distinct_lines,
 )
 from ..streaming import upsert
-from ..tables import read_table, shared_dir, write_table
+from ..tables import join_small, read_table, shared_dir, write_table
 
 LEDGER = "ledger_rows"
 REQUESTS = "report_requests"
@@ -111,7 +111,7 @@ def year_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
 def filter_year_interval_job(spark: SparkSession, folder: str) -> DataFrame:
     _, prep = prepared(spark, folder)
     valid = prep.lines.where(F.col("year").isNotNull())
-    joined = valid.join(F.broadcast(prep.cutoffs), "company")
+    joined = join_small(valid, prep.cutoffs, "company")
     return joined.where(F.col("year") >= F.col("cutoff")).select(
         "interval_label", "company", "source_file", "line_no", "year", "cutoff")
 
