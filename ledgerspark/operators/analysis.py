@@ -367,3 +367,28 @@ SELECT interval_label, company, account_key, document, source_file, line_no, yea
        entry_type, supplier, signed
 FROM entries SEMI JOIN composition USING (interval_label, company, account_key, document)
 """
+
+OPEN_ITEMS_BY_YEAR_END_SQL = COMPOSITION_CTES + """
+, years AS (
+  SELECT company, CAST(unnest(generate_series(min_year, max_year)) AS INTEGER) AS as_of_year
+  FROM bounds WHERE min_year IS NOT NULL
+), as_of_entries AS (
+  SELECT y.as_of_year, e.*
+  FROM entries e JOIN years y ON e.company = y.company AND e.year <= y.as_of_year
+  WHERE e.interval_label = 'Todos os anos'
+), asof_accts AS (
+  SELECT company, as_of_year, account_key FROM as_of_entries GROUP BY ALL HAVING abs(sum(signed)) > 0.009
+), asof_docs AS (
+  SELECT company, as_of_year, account_key, document, sum(signed) AS balance
+  FROM as_of_entries SEMI JOIN asof_accts USING (company, as_of_year, account_key)
+  GROUP BY ALL
+), asof_firsts AS (
+  SELECT company, as_of_year, account_key, document, supplier, date_raw FROM as_of_entries
+  QUALIFY row_number() OVER (PARTITION BY company, as_of_year, account_key, document
+                             ORDER BY source_file, line_no) = 1
+)
+SELECT company, as_of_year, account_key, supplier, document, date_raw,
+       CAST(balance AS DECIMAL(30,4)) AS balance
+FROM asof_docs JOIN asof_firsts USING (company, as_of_year, account_key, document)
+WHERE abs(balance) > 0.009
+"""

@@ -250,21 +250,19 @@ SELECT company, interval_label, total,
 FROM totals
 """
 
-# Control totals as Brazilian money text: cents rounded half to even, '.'
-# between thousands, ',' before the cents, '-' for any negative total.
-FORMAT_BRL_SQL = COMPOSITION_CTES + """
-, cents AS (
-  SELECT interval_label, company, total, total * 100 - floor(total * 100) AS frac,
-         CAST(floor(total * 100) AS HUGEINT) AS low
-  FROM totals
-), rounded AS (
-  SELECT *, abs(CASE WHEN frac > 0.5 OR (frac = 0.5 AND low % 2 <> 0) THEN low + 1 ELSE low END)
-            AS units
-  FROM cents
-)
-SELECT interval_label, company, total,
-       CASE WHEN total < 0 THEN '-' ELSE '' END
-       || replace(format('{:,}', units // 100), ',', '.') || ','
-       || lpad(CAST(units % 100 AS VARCHAR), 2, '0') AS total_brl
-FROM rounded
+# Brazilian money text of a DECIMAL column in DuckDB: cents rounded half to
+# even, '.' between thousands, ',' before the cents, '-' for any negative value.
+def brl_text_sql(col: str) -> str:
+    low = f"CAST(floor({col} * 100) AS HUGEINT)"
+    frac = f"({col} * 100 - floor({col} * 100))"
+    units = (f"abs(CASE WHEN {frac} > 0.5 OR ({frac} = 0.5 AND {low} % 2 <> 0) "
+             f"THEN {low} + 1 ELSE {low} END)")
+    return (f"(CASE WHEN {col} < 0 THEN '-' ELSE '' END"
+            f" || replace(format('{{:,}}', {units} // 100), ',', '.') || ','"
+            f" || lpad(CAST({units} % 100 AS VARCHAR), 2, '0'))")
+
+
+FORMAT_BRL_SQL = COMPOSITION_CTES + f"""
+SELECT interval_label, company, total, {brl_text_sql("total")} AS total_brl
+FROM totals
 """
