@@ -1,13 +1,14 @@
 """Reading inputs, materialising results and joining bounded side tables.
 
-Results that several later steps reuse are cut from their lineage with
-``DataFrame.checkpoint()`` or written as Parquet tables under the session's
-``spark.checkpoint.dir``, a folder every executor can reach.  A lost executor
-then costs a re-read, not a recomputation of the whole ledger.
+Results that several later steps reuse are cut from their lineage by writing
+them as Parquet tables under the session's ``spark.checkpoint.dir``, a folder
+every executor can reach.  A lost executor then costs a re-read, not a
+recomputation of the whole ledger.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (one machine, as
+    in tests) without it gets a fresh folder of its own, set on the session.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="ledgerspark-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's checkpoint directory at ``spark.checkpoint.dir``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 # Attribute marking a DataFrame that is already a stored table.
 MATERIALIZED = "_ledgerspark_stored"
 
