@@ -70,11 +70,20 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
+# Attribute holding the row count of a stored table, counted once.
+ROW_COUNT = "_ledgerspark_rows"
+
+
 def bounded(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialise a derived side table and mark it for broadcast if a count
-    proves it small; otherwise return it for a shuffle join."""
+    proves it small; otherwise return it for a shuffle join.  The count of a
+    stored table is kept with it, so joining it again costs no second job."""
     small = materialize(small)
-    if small.count() <= max_rows:
+    rows = getattr(small, ROW_COUNT, None)
+    if rows is None:
+        rows = small.count()
+        setattr(small, ROW_COUNT, rows)
+    if rows <= max_rows:
         return F.broadcast(small)
     return small
 
