@@ -11,11 +11,12 @@ totals, so adaptive execution can split its partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import BALANCE_TYPE, format_brl
 from ..tables import join_small
+from .numbering import number_rows
 from .prepare import (
     INTERVALS,
     PREPARED_ENTRIES_CTES,
@@ -125,13 +126,15 @@ def report_order(prep: PreparedLedger) -> DataFrame:
     """Position of each composition line: invoices numbered per company and
     interval by their first (file, line) among open-account entries.
 
-    The window partitions the composition (one row per open invoice), not
-    the raw lines, by company and interval.
+    Numbering runs over the composition (one row per open invoice), not the
+    raw lines, and splits a company with many open invoices over several
+    tasks.
     """
-    rows = open_documents(prep)
-    w = Window.partitionBy("company", "interval_label").orderBy(
-        F.col("first.source_file"), F.col("first.line_no"))
-    return rows.select(*DOCUMENT_KEYS, F.row_number().over(w).cast("bigint").alias("position"))
+    rows = open_documents(prep).select(
+        *DOCUMENT_KEYS, F.col("first.source_file").alias("first_file"),
+        F.col("first.line_no").alias("first_line"))
+    numbered = number_rows(rows, ["company", "interval_label"], ["first_file", "first_line"])
+    return numbered.select(*DOCUMENT_KEYS, "position")
 
 
 def interval_companies(prep: PreparedLedger, intervals=INTERVALS) -> DataFrame:
