@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import exact_dedup, mixing, sharding, url_filter
+from . import byte_bpe, exact_dedup, mixing, quality, sharding, url_filter
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -36,3 +36,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow, aliases included."""
     pages = read_table(spark, folder, "pages")
     return url_filter.judge_urls(pages, URL_RULES, url_filter.page_links(pages))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every text's token ids and of the bytes they decode to."""
+    ranks = byte_bpe.default_ranks()
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                         F.sha2(byte_bpe.ids_text(), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, learned from the labels outside a fixed third."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    return quality.score_quality(docs, model, keep=["doc_id"]).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
