@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import byte_bpe, exact_dedup, mixing, quality, sharding, url_filter
+from . import byte_bpe, exact_dedup, mixing, quality, sharding, substring_dedup, url_filter
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -54,3 +54,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
     return quality.score_quality(docs, model, keep=["doc_id"]).select(
         "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 20-word passages that appeared before."""
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
