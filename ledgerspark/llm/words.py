@@ -64,7 +64,14 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(self.data, self.starts, self.ends)
+        """A hash of each word, found for one slice of the bytes at a time."""
+        result, low = np.zeros(len(self.starts), np.uint64), 0
+        while low < len(result):
+            begin = self.starts[low]
+            high = max(low + 1, int(np.searchsorted(self.ends, begin + SLICE_BYTES, "right")))
+            result[low:high] = span_hashes(self.data[begin:self.ends[high - 1]], self.starts[low:high] - begin, self.ends[low:high] - begin)
+            low = high
+        return result
 
 
 def find_words(texts: pa.Array, lower_ascii: bool = False) -> Words:
