@@ -39,7 +39,7 @@ RUN = np.dtype([("id", "<i8"), ("tie", "<i8"), ("start", "<i8"), ("windows", "<i
 def _pack(runs: np.ndarray, text: bytes = b"") -> bytes:
     """Column by column, as equal fields compress best."""
     fields = b"".join(np.ascontiguousarray(runs[name]).tobytes() for name in RUN.names)
-    return zstandard.compress(len(runs).to_bytes(8, "little") + fields + text, 1)
+    return zstandard.compress(len(runs).to_bytes(8, "little") + fields + text, 6)
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, bytes]:
