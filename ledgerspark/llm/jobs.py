@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import byte_bpe, exact_dedup, mixing, quality, sharding, substring_dedup, url_filter
+from . import byte_bpe, exact_dedup, jaccard_join, mixing, quality, sharding, substring_dedup, url_filter
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -60,3 +60,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 20-word passages that appeared before."""
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
