@@ -2,11 +2,11 @@
 
 A T-occurrence search: two texts are similar enough only if one occurs in at
 least T of the inverted lists of the other's shingles.  As in DivideSkip the
-lists are divided.  Each text's rarest n - T + 1 shingles have the short lists;
-a similar text must stand in one of them, so only these are merged, by the sort
-of a shuffle.  The T - 1 others, common passages among them, have the long lists, which are never
-expanded: each candidate is looked up in them by binary search, here in the
-sorted shingles of the candidate itself.
+lists are divided.  The L most frequent shingles of a text, common passages
+among them, have its long lists, and the others its short ones.  Only short
+lists are merged, by the sort of a shuffle, and a candidate must occur in T - L
+of them.  Long lists are never expanded: the candidate is looked up in them by
+binary search, here in the sorted shingles of the candidate itself.
 
 Copies with equal shingles are one candidate.  The members of a short list are
 first compared with its smallest member only.  Links found so join most of a
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ from .components import connected_components
 from .frequent import frequent_ngrams, is_listed
 from .words import find_words, mix, ngram_hashes, spans, text_slices, window_starts
 
+POSTING = np.dtype([("shingle", "<i8"), ("id", "<i8"), ("n", "<i8")])
+# Postings that a bucket should hold, before compression.
+BUCKET_BYTES = 24 << 20
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, in one array, and where each text's begin, with the end.
@@ -54,8 +59,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def required_overlap(n: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that a text of ``n`` must share with any similar one."""
+    return (n * percent + 99) // 100
+
+
+def required_short(n: np.ndarray, percent: int) -> np.ndarray:
+    """In how many of its short lists a similar text stands at least."""
+    return np.minimum(1 + n // 20, required_overlap(n, percent))
+
+
 def _short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per text: how many shingles, a 128-bit key of the whole set, and the shingles with short lists."""
+    """Per text: how many shingles, a 128-bit key of the whole set, and those with short lists, rare and common."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -67,14 +82,56 @@ def _short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray)
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + np.uint64(seed)), dtype=np.uint64)])
                     keys.append(pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)))
                 # Sets are sorted by hash already: a stable sort puts the common shingles last.
-                order = np.lexsort((is_listed(values, common), owner))
-                chosen = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
-                rare = values[order][spans(first[:-1], chosen)].view(np.int64)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(chosen)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts), *keys, pa.ListArray.from_arrays(offsets, pa.array(rare))],
-                                                 ["id", "n", "key1", "key2", "rare"])
+                listed = is_listed(values, common)
+                order = np.lexsort((listed, owner))
+                chosen = counts - required_overlap(counts, percent) + required_short(counts, percent)
+                rare = np.minimum(chosen, counts - np.bincount(owner[listed], minlength=len(counts)))
+                lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)),
+                                                  pa.array(values[order][spans(begin, size)].view(np.int64)))
+                         for begin, size in ((first[:-1], rare), (first[:-1] + rare, chosen - rare))]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts), *keys, *lists],
+                                                 ["id", "n", "key1", "key2", "rare", "common"])
+
+    return docs.mapInArrow(describe, "id bigint, n bigint, key1 bigint, key2 bigint, rare array<bigint>, common array<bigint>")
 
-    return docs.mapInArrow(describe, "id bigint, n bigint, key1 bigint, key2 bigint, rare array<bigint>")
+
+def _shared_members(sets: DataFrame) -> DataFrame:
+    """``(shingle, id, n)`` for every rare shingle that several texts hold.
+
+    Most shingles stand in one text only.  They travel packed, and never
+    become rows.  A rare shingle has a list of bounded length.
+    """
+    total = sets.agg(F.sum(F.size("rare"))).first()[0] or 0
+    buckets = max(32, total * POSTING.itemsize // BUCKET_BYTES)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("rare")
+            sizes = np.array(lists.value_lengths(), np.int64)
+            postings = np.zeros(int(sizes.sum()), POSTING)
+            postings["shingle"] = np.asarray(lists.flatten())
+            postings["id"], postings["n"] = np.repeat(batch.column("id").to_numpy(), sizes), np.repeat(batch.column("n").to_numpy(), sizes)
+            home = postings["shingle"] % buckets
+            order = np.argsort(home, kind="stable")
+            postings, home = postings[order], home[order]
+            edges = np.searchsorted(home, np.arange(buckets + 1))
+            filled = np.flatnonzero(np.diff(edges))
+            blobs = [zstandard.compress(b"".join(np.ascontiguousarray(postings[edges[h]:edges[h + 1]][c]).tobytes() for c in POSTING.names), 1)
+                     for h in filled.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(blobs, pa.binary())], ["bucket", "packed"])
+
+    def find(table: pa.Table) -> pa.Table:
+        columns = [np.frombuffer(zstandard.decompress(blob), np.int64).reshape(3, -1) for blob in table.column("packed").to_pylist()]
+        shingle, ids, n = np.concatenate(columns, axis=1)
+        order = np.lexsort((ids, shingle))
+        shingle, ids, n = shingle[order], ids[order], n[order]
+        first = np.searchsorted(shingle, shingle)
+        last = np.searchsorted(shingle, shingle, "right") - 1
+        shared = ids[first] != ids[last]
+        return pa.table({"shingle": shingle[shared], "id": ids[shared], "n": n[shared]})
+
+    packed = sets.select("id", "n", "rare").mapInArrow(send, "bucket bigint, packed binary")
+    return packed.groupBy("bucket").applyInArrow(find, "shingle bigint, id bigint, n bigint")
 
 
 def enough_shared(one: np.ndarray, other: np.ndarray, percent: int, found: int = 0) -> bool:
@@ -93,8 +150,11 @@ def enough_shared(one: np.ndarray, other: np.ndarray, percent: int, found: int =
     return found >= needed
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough."""
+    pairs = materialize(pairs)
+    named = bounded(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = materialize(rows.join(named, "id", "left_semi"))
     both = pairs.join(texts.toDF("b", "other"), "b").join(texts.toDF("a", "text"), "a").select("a", "b", "text", "other")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +168,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return both.mapInArrow(verify, "a bigint, b bigint")
 
 
-def _similar_length(a: str, b: str, percent: int):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of similar length that meet in enough short lists, from ``(shingle, a, a_n, b, b_n)``."""
+    fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
+    needed = F.expr(f"least(1 + fewer div 20, (fewer * {percent} + 99) div 100)")  # required_short
+    close = meetings.where(fewer * 100 >= more * percent).select("shingle", "a", "b", fewer.alias("fewer"))
+    return close.distinct().groupBy("a", "b").agg(F.count("shingle").alias("times"), F.min("fewer").alias("fewer")).where(
+        F.col("times") >= needed).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
@@ -129,16 +194,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     named = sets.where("id is not null and n > 0")
     # Equal sets are one: the smallest id stands for all.
     classes = materialize(named.groupBy("key1", "key2").agg(F.min("id").alias("head")))
-    copies = named.select("id", "key1", "key2").join(classes, ["key1", "key2"]).select("id", "head").where("id != head")
-    heads = named.join(classes.select("key1", "key2", F.col("head").alias("id")), ["key1", "key2", "id"], "left_semi")
-    postings = heads.dropDuplicates(["key1", "key2", "id"]).select(F.explode("rare").alias("shingle"), "id", "n")
-    shared = postings.groupBy("shingle").agg(F.min("id").alias("least"), F.max("id").alias("most"),
-                                             F.min(F.struct("id", "n"))["n"].alias("least_n")).where("least != most")
-    members = materialize(postings.join(shared, "shingle").select("shingle", "id", "n", "least", "least_n"))
-    texts = materialize(rows.join(bounded(members.select("id").distinct()), "id", "left_semi"))
-
-    first = members.where(F.col("id") != F.col("least")).where(_similar_length("n", "least_n", percent))
-    links = materialize(_linked(first.select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), texts, width, percent))
+    copies = named.select("id", "key1", "key2").join(classes, ["key1", "key2"]).select("head", "id").where("id != head")
+    members = _shared_members(named).union(named.select(F.explode("common"), "id", "n"))
+    members = materialize(members.join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select("shingle", "id", "n"))
+
+    least = members.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("least"))
+    first = members.join(least, "shingle").select("shingle", F.col("least.id").alias("a"), F.col("least.n").alias("a_n"),
+                                                  F.col("id").alias("b"), F.col("n").alias("b_n")).where("a != b")
+    links = materialize(_linked(_candidates(first, percent), rows, width, percent))
     joined = connected_components(links).select(F.col("node").alias("id"), "component")
     placed = materialize(members.join(joined, "id", "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("component")))
     # In each list, those outside its largest component meet all members they are not yet joined with.
@@ -147,9 +210,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     apart = placed.join(main, "shingle")
     strays = apart.where("component != main").select("shingle", F.col("id").alias("stray"), F.col("n").alias("stray_n"),
                                                      F.col("component").alias("stray_component"))
-    open_pairs = apart.join(strays, "shingle").where("component != stray_component").where(_similar_length("n", "stray_n", percent))
-    rest = open_pairs.select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b")).distinct()
-    links = links.union(_linked(rest, texts, width, percent)).union(copies.select("head", "id"))
+    meetings = apart.join(strays, "shingle").where("component != stray_component").select(
+        "shingle", F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"), F.col("n").alias("a_n"), F.col("stray_n").alias("b_n"))
+    links = links.union(_linked(_candidates(meetings, percent), rows, width, percent)).union(copies)
     found = connected_components(links).withColumnRenamed("node", "id")
     return sets.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
