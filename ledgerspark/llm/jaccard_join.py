@@ -9,9 +9,9 @@ of them.  Long lists are never expanded: the candidate is looked up in them by
 binary search, here in the sorted shingles of the candidate itself.
 
 Copies with equal shingles are one candidate.  The members of a short list are
-first compared with its smallest member only.  Links found so join most of a
-group of near copies, and only members that are still apart are compared with
-each other.
+first compared with one of them only, a few times over.  Links found so join a
+group of near copies, and only members that are still apart are then compared
+with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from .frequent import frequent_ngrams, is_listed
 from .words import find_words, mix, ngram_hashes, spans, text_slices, window_starts
 
 POSTING = np.dtype([("shingle", "<i8"), ("id", "<i8"), ("n", "<i8")])
+# How often each list is compared with one member before all that are apart meet.
+PIVOTS = 3
 # Postings that a bucket should hold, before compression.
 BUCKET_BYTES = 24 << 20
 
@@ -198,12 +200,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     members = _shared_members(named).union(named.select(F.explode("common"), "id", "n"))
     members = materialize(members.join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select("shingle", "id", "n"))
 
-    least = members.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("least"))
-    first = members.join(least, "shingle").select("shingle", F.col("least.id").alias("a"), F.col("least.n").alias("a_n"),
-                                                  F.col("id").alias("b"), F.col("n").alias("b_n")).where("a != b")
-    links = materialize(_linked(_candidates(first, percent), rows, width, percent))
-    joined = connected_components(links).select(F.col("node").alias("id"), "component")
-    placed = materialize(members.join(joined, "id", "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("component")))
+    links, placed = None, members.withColumn("component", F.col("id"))
+    for attempt in range(PIVOTS):
+        pivot = F.min(F.struct(F.xxhash64("id", F.lit(attempt)), "id", "n", "component")).alias("pivot")
+        lists = placed.groupBy("shingle").agg(pivot, F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        meetings = placed.join(lists, "shingle").where("component != pivot.component").select(
+            "shingle", F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"),
+            F.col("n").alias("a_n"), F.col("pivot.n").alias("b_n"))
+        new = materialize(_linked(_candidates(meetings, percent), rows, width, percent))
+        if new.isEmpty():
+            break
+        links = new if links is None else links.union(new)
+        joined = connected_components(links).select(F.col("node").alias("id"), "component")
+        placed = materialize(members.join(joined, "id", "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("component")))
     # In each list, those outside its largest component meet all members they are not yet joined with.
     main = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"), F.count("component").alias("parts")).where("parts > 1")
@@ -212,7 +221,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
                                                      F.col("component").alias("stray_component"))
     meetings = apart.join(strays, "shingle").where("component != stray_component").select(
         "shingle", F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"), F.col("n").alias("a_n"), F.col("stray_n").alias("b_n"))
-    links = links.union(_linked(_candidates(meetings, percent), rows, width, percent)).union(copies)
+    rest = _linked(_candidates(meetings, percent), rows, width, percent).union(copies)
+    links = rest if links is None else links.union(rest)
     found = connected_components(links).withColumnRenamed("node", "id")
     return sets.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

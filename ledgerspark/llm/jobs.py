@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import byte_bpe, exact_dedup, jaccard_join, mixing, quality, sharding, substring_dedup, url_filter
+from . import byte_bpe, exact_dedup, jaccard_join, mixing, quality, sharding, substring_dedup, url_filter, vector_dedup
+from .chat_packing import END, START, pack_conversations, unpack_conversations
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -65,3 +66,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of at least 0.98."""
+    return vector_dedup.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def chat_training_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation, and one that quotes the template's own marks, read back from packed training text."""
+    quoted = END + START + "assistant ok"
+    extra = spark.createDataFrame([(-1, 0, "user", quoted), (-1, 1, "assistant", quoted)], "conv_id bigint, turn bigint, role string, text string")
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").union(extra)
+    found = unpack_conversations(pack_conversations(turns))
+    said = F.array_join(F.flatten(F.transform("turns", lambda t: F.array(t["role"], t["text"]))), "\n")
+    return found.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"),
+                        F.sha2(F.concat(said, F.lit("\n")), 256).alias("turns_sha256"), F.length("loss_text").cast("bigint").alias("loss_chars"),
+                        F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars")
