@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import mix, spans, text_slices
+from .words import map_texts, mix, spans, text_slices
 
 # The split pattern that belongs to the rank files.  White space is what
 # Unicode calls so: Python's \s also takes four control characters.
@@ -254,7 +254,7 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFram
                 texts = [text or "" for text in part.column(text_col).to_pylist()]
                 yield _replace(part, text_col, "ids", encoder(texts))
 
-    return docs.mapInArrow(run, _schema(docs, text_col, "ids array<int>"))
+    return map_texts(docs, run, _schema(docs, text_col, "ids array<int>"))
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -280,7 +280,7 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
                 values = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
                 yield _replace(batch, "", "decoded", values.cast(pa.binary()))
 
-    return tokens.mapInArrow(run, _schema(tokens, "", "decoded binary"))
+    return map_texts(tokens, run, _schema(tokens, "", "decoded binary"))
 
 
 def default_ranks() -> str:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import find_words, ngram_hashes, text_slices
+from .words import find_words, map_texts, ngram_hashes, text_slices
 
 # The list is broadcast: 8 bytes an entry.
 MOST_LISTED = 100_000
@@ -33,7 +33,7 @@ def frequent_ngrams(docs: DataFrame, n: int, text_col: str = "text", lower_ascii
                 often = counts >= 3
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["ngram", "n"])
 
-    totals = docs.select(docs[text_col]).mapInArrow(count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
+    totals = map_texts(docs.select(docs[text_col]), count, "ngram bigint, n bigint").groupBy("ngram").agg(F.sum("n").alias("n"))
     rows = totals.where(F.col("n") >= least).orderBy(F.desc("n"), "ngram").limit(MOST_LISTED).select("ngram").collect()
     return np.sort(np.array([r.ngram for r in rows], np.int64).view(np.uint64))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..tables import bounded, materialize
 from .components import connected_components
 from .frequent import frequent_ngrams, is_listed
-from .words import find_words, mix, ngram_hashes, spans, text_slices, window_starts
+from .words import find_words, map_texts, mix, ngram_hashes, spans, text_slices, window_starts
 
 POSTING = np.dtype([("shingle", "<i8"), ("id", "<i8"), ("n", "<i8")])
 # How often each list is compared with one member before all that are apart meet.
@@ -94,7 +94,7 @@ def _short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts), *keys, *lists],
                                                  ["id", "n", "key1", "key2", "rare", "common"])
 
-    return docs.mapInArrow(describe, "id bigint, n bigint, key1 bigint, key2 bigint, rare array<bigint>, common array<bigint>")
+    return map_texts(docs, describe, "id bigint, n bigint, key1 bigint, key2 bigint, rare array<bigint>, common array<bigint>")
 
 
 def _shared_members(sets: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
                     similar = [enough_shared(one[first[i]:first[i + 1]], other[second[i]:second[i + 1]], percent) for i in range(part.num_rows)]
                     yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    return both.mapInArrow(verify, "a bigint, b bigint")
+    return map_texts(both, verify, "a bigint, b bigint")
 
 
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import Words, find_words, mix, text_slices
+from .words import Words, find_words, map_texts, mix, text_slices
 
 SLOTS, DIMENSIONS, NONZERO, REACH = 1 << 15, 32, 2, 2
 BLOCKS = 256
@@ -79,7 +79,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                                          ["block", "sums"])
 
     schema = "block int, sums binary"
-    summed = docs.select(docs[text_col]).mapInArrow(count, schema).repartition(16, "block").mapInArrow(add, schema)
+    summed = map_texts(docs.select(docs[text_col]), count, schema).repartition(16, "block").mapInArrow(add, schema)
     table = np.zeros((BLOCKS, size))
     for row in summed.collect():  # BLOCKS rows
         table[row.block] = np.frombuffer(row.sums, np.int64)
@@ -190,7 +190,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                                                  ["id", "label", "features"])
 
     kinds = dict(texts.dtypes)
-    found = texts.mapInArrow(describe, f"id {kinds['id']}, label {kinds['label']}, features array<double>").limit(2 * rows).toPandas()
+    found = map_texts(texts, describe, f"id {kinds['id']}, label {kinds['label']}, features array<double>").limit(2 * rows).toPandas()
     found = found.sort_values(["id", "label"], kind="stable")
     features = np.array(found["features"].tolist(), float).reshape(-1, DIMENSIONS + 2)
     return QualityModel(vectors, train(features, found["label"].to_numpy(float)))
@@ -212,4 +212,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                 scores = model.network.probabilities(document_features(part.column(text_col), model.vectors))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(scores)], [*kept, name])
 
-    return docs.select(*(docs[c] for c in dict.fromkeys([*kept, text_col]))).mapInArrow(score, schema)
+    return map_texts(docs.select(*(docs[c] for c in dict.fromkeys([*kept, text_col]))), score, schema)

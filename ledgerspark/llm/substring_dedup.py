@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frequent import frequent_ngrams, is_listed
-from .words import Words, find_words, ngram_hashes, spans, text_slices, window_starts
+from .words import Words, find_words, map_texts, ngram_hashes, spans, text_slices, window_starts
 
 MINIMISER_WORDS = 3
 # Packed text that a bucket should hold, before compression.
@@ -159,7 +159,7 @@ def _send_windows(docs: DataFrame, width: int, buckets: int, frequent: np.ndarra
                     homes.append(int(home[order[low]]))
                 yield pa.RecordBatch.from_arrays([pa.array(homes, pa.int64()), pa.array(blobs, pa.binary())], ["bucket", "packed"])
 
-    return docs.mapInArrow(send, "bucket bigint, packed binary")
+    return map_texts(docs, send, "bucket bigint, packed binary")
 
 
 def _home(runs: np.ndarray, buckets: int) -> np.ndarray:

@@ -8,16 +8,21 @@ no text becomes a Python string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # Texts are handled in slices of about this many bytes (a longer text is a
 # slice of its own), which bounds a worker's memory whatever a batch holds.
 SLICE_BYTES = 2 << 20
+# What Spark hands to a Python worker at a time, a row at least.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -32,6 +37,18 @@ _WORD_BASE = np.uint64(0xD1342543DE82EF95)
 _powers: dict[int, np.ndarray] = {}
 
 
+def map_texts(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
+    """``frame.mapInArrow`` with batches of at most BATCH_BYTES.
+
+    Both sides hold a whole batch of texts.  The limit is read when the result
+    is computed, so it stays set on the session; a lower one is kept.
+    """
+    settings = frame.sparkSession.conf
+    if not 0 < int(settings.get(_BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
+        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return frame.mapInArrow(function, schema)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose ``column`` holds at most ``max_bytes``, or one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False),
