@@ -242,26 +242,27 @@ def approx_balance_quantiles(prep: PreparedLedger, accuracy: int = 10_000) -> Da
           for i, n in enumerate(["p25", "p50", "p75", "p99"])])
 
 
-# Legal-form words that do not tell suppliers apart (Brazilian company types).
-LEGAL_FORM_WORDS = ("ltda", "me", "epp", "eireli", "sa", "s a", "cia", "e filhos", "filhos")
+# Spellings of words in supplier names that mean the same.
+SAME_WORDS = {"s a": "sa", "limitada": "ltda", "companhia": "cia"}
 
 
 def supplier_name_key(folded) -> F.Column:
-    """Matching key of a folded supplier name: punctuation removed, legal
-    forms dropped, white space collapsed."""
-    text = F.regexp_replace(folded, r"[^a-z0-9 ]", " ")
-    text = F.concat(F.lit(" "), F.regexp_replace(text, r"\s+", " "), F.lit(" "))
-    for word in sorted(LEGAL_FORM_WORDS, key=len, reverse=True):
-        text = F.regexp_replace(text, f" {word} ", " ")
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """Matching key of a folded supplier name: '&' read as 'e', punctuation
+    removed, legal forms spelled one way, white space collapsed."""
+    text = F.regexp_replace(F.regexp_replace(folded, "&", " e "), r"[^a-z0-9]+", " ")
+    text = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
+    for spelling, word in SAME_WORDS.items():
+        text = F.regexp_replace(text, f" {spelling} ", f" {word} ")
+    return F.trim(text)
 
 
 def supplier_name_resolution(prep: PreparedLedger) -> DataFrame:
     """Group supplier spellings into real-world suppliers.
 
     Spellings that agree after accent folding, case folding, punctuation
-    removal and dropping legal-form words ('Ltda', 'ME', 'EIRELI', 'S.A.')
-    are one supplier, named by its most used spelling.  One row per
+    removal and writing legal forms one way ('S.A.' = 'S/A', 'Limitada' =
+    'Ltda.') are one supplier, named by its most used spelling.  Firms of
+    different legal forms are different suppliers.  One row per
     spelling with the supplier it resolves to and where it is used.
     """
     spellings = (prep.lines.where(F.col("supplier") != "0")

@@ -88,6 +88,14 @@ def bounded(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return small
 
 
+def small_table(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A side table from rows that the driver holds, ready to be joined without another count."""
+    table = spark.createDataFrame(rows, schema)
+    setattr(table, MATERIALIZED, True)
+    setattr(table, ROW_COUNT, len(rows))
+    return table
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a large table with a derived side table of checked size."""
