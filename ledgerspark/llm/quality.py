@@ -20,10 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .words import Words, find_words, map_texts, mix, text_slices
+from .words import Words, find_words, limit_batches, map_texts, mix, text_slices
 
 SLOTS, DIMENSIONS, NONZERO, REACH = 1 << 15, 32, 2, 2
 BLOCKS = 256
+# Bytes of text whose contexts are counted at once, and words whose vectors are.
+COUNTED_BYTES, POOLED_WORDS = 2 << 20, 1 << 15
+# Vectors are whole multiples of 1 / PRECISION: their sums are exact in any order.
+PRECISION = 1 << 20
 # The network is fitted to at most this many labelled rows.
 TRAINING_ROWS = 20_000
 
@@ -63,7 +67,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(SLOTS * DIMENSIONS)
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, COUNTED_BYTES):
                 words = find_words(part.column(text_col))
                 if len(words.starts):
                     _add_contexts(table, words)
@@ -84,7 +88,18 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     for row in summed.collect():  # BLOCKS rows
         table[row.block] = np.frombuffer(row.sums, np.int64)
     table = table.reshape(SLOTS, DIMENSIONS)
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1.0)).astype(np.float32)
+    table /= np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1.0)
+    return (np.round(table * PRECISION) / PRECISION).astype(np.float32)
+
+
+def _pooled(vectors: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each text's word vectors."""
+    sums, texts = np.zeros((len(counts), DIMENSIONS)), np.repeat(np.arange(len(counts)), counts)
+    for low in range(0, len(slots), POOLED_WORDS):
+        owners = texts[low:low + POOLED_WORDS]
+        begins = np.flatnonzero(np.diff(owners, prepend=-1))
+        sums[owners[begins]] += np.add.reduceat(vectors[slots[low:low + POOLED_WORDS]], begins, dtype=np.float64)
+    return sums
 
 
 def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -98,8 +113,8 @@ def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         repeated = np.zeros(len(hashes))
         repeated[1:] = hashes[1:] == hashes[:-1]
         repeated[starts] = 0
-        pooled = np.add.reduceat(vectors[(hashes & np.uint64(SLOTS - 1)).astype(np.int64)], starts, dtype=np.float64)
-        features[filled, :DIMENSIONS] = pooled / counts[filled, None]
+        pooled = _pooled(vectors, (hashes & np.uint64(SLOTS - 1)).astype(np.int64), counts)
+        features[filled, :DIMENSIONS] = pooled[filled] / counts[filled, None]
         features[filled, DIMENSIONS] = np.add.reduceat(repeated, starts) / counts[filled]
         features[filled, DIMENSIONS + 1] = np.log1p(counts[filled])
     return features
@@ -203,13 +218,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     Null counts as the empty text, which gets a score like any other.  A
     column that already has the name is replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c != name]
-    schema = T.StructType([*docs.select(*(docs[c] for c in kept)).schema.fields, T.StructField(name, T.DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, text_col):
-                scores = model.network.probabilities(document_features(part.column(text_col), model.vectors))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(scores)], [*kept, name])
-
-    return map_texts(docs.select(*(docs[c] for c in dict.fromkeys([*kept, text_col]))), score, schema)
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+        scores = [model.network.probabilities(document_features(part.column("text"), model.vectors)) for part in parts]
+        return pa.array(np.concatenate(scores or [np.zeros(0)]))
+
+    limit_batches(docs.sparkSession)
+    kept = [docs[c] for c in (docs.columns if keep is None else keep) if c != name]
+    return docs.select(*kept, score(docs[text_col]).alias(name))

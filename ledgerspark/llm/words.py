@@ -14,14 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Texts are handled in slices of about this many bytes (a longer text is a
 # slice of its own), which bounds a worker's memory whatever a batch holds.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 # What Spark hands to a Python worker at a time, a row at least.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = np.zeros(256, bool)
@@ -37,15 +37,19 @@ _WORD_BASE = np.uint64(0xD1342543DE82EF95)
 _powers: dict[int, np.ndarray] = {}
 
 
-def map_texts(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
-    """``frame.mapInArrow`` with batches of at most BATCH_BYTES.
+def limit_batches(spark: SparkSession) -> None:
+    """Have Python workers take at most BATCH_BYTES at a time: both sides hold a whole batch of texts.
 
-    Both sides hold a whole batch of texts.  The limit is read when the result
-    is computed, so it stays set on the session; a lower one is kept.
+    The limit is read when a result is computed, so it stays set on the
+    session; a lower one is kept.
     """
-    settings = frame.sparkSession.conf
-    if not 0 < int(settings.get(_BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
-        settings.set(_BATCH_SETTING, str(BATCH_BYTES))
+    if not 0 < int(spark.conf.get(_BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def map_texts(frame: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
+    """``frame.mapInArrow`` with batches of limited size."""
+    limit_batches(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
