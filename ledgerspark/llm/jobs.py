@@ -1,4 +1,4 @@
-"""Jobs that prepare the text tables of a folder: each takes ``(spark, folder)``."""
+"""Jobs that prepare the text tables of a folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from . import byte_bpe, exact_dedup, jaccard_join, mixing, quality, sharding, substring_dedup, url_filter, vector_dedup
-from .chat_packing import END, START, pack_conversations, unpack_conversations
+from .chat_packing import pack_conversations, unpack_conversations
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -73,11 +73,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_dedup.link_vectors(read_table(spark, folder, "embeddings"))
 
 
-def chat_training_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation, and one that quotes the template's own marks, read back from packed training text."""
-    quoted = END + START + "assistant ok"
-    extra = spark.createDataFrame([(-1, 0, "user", quoted), (-1, 1, "assistant", quoted)], "conv_id bigint, turn bigint, role string, text string")
-    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").union(extra)
+def chats_read_back(turns: DataFrame) -> DataFrame:
+    """Lengths and digests of every conversation, read back from packed training text."""
     found = unpack_conversations(pack_conversations(turns))
     said = F.array_join(F.flatten(F.transform("turns", lambda t: F.array(t["role"], t["text"]))), "\n")
     return found.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"),
