@@ -1,6 +1,6 @@
 """Scalar column functions: cleaning of amounts, keys, dates and names."""
 
-from .text import base_name, company_label, company_raw, fold_accents
+from .text import base_name, company_label, company_raw, fold_accents, fold_text
 from .values import (
     AMOUNT_TYPE,
     BALANCE_TYPE,
@@ -25,6 +25,7 @@ __all__ = [
     "company_raw",
     "fill_placeholder",
     "fold_accents",
+    "fold_text",
     "format_brl",
     "is_credit",
     "is_movement",

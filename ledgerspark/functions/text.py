@@ -34,7 +34,8 @@ def company_label(c: Column) -> Column:
     return F.initcap(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
 
 
-def _fold_text(s: str | None) -> str | None:
+def fold_text(s: str | None) -> str | None:
+    """What :func:`fold_accents` makes of one text."""
     if s is None:
         return None
     decomposed = unicodedata.normalize("NFKD", s)
@@ -43,7 +44,7 @@ def _fold_text(s: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(_fold_text, na_action="ignore")
+    return s.map(fold_text, na_action="ignore")
 
 
 def fold_accents(c: Column) -> Column:

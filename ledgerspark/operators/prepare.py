@@ -110,10 +110,11 @@ def file_companies(staged: DataFrame, names: DataFrame) -> DataFrame:
     return join_small(files, names, "label", "left").select("source_file", "company")
 
 
-def typed_rows(rows: DataFrame, with_label: bool = True) -> DataFrame:
+def typed_rows(rows: DataFrame, with_label: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-line derived columns (filled text, canonical keys, date, year,
     exact amount, credit, signed amount, movement flag) and the company
-    label of the file; row-local, so it also runs on a stream."""
+    label of the file, besides the columns to ``keep``; row-local, so it also
+    runs on a stream."""
     filled = {c: fill_placeholder(F.col(c)) for c in TEXT_COLUMNS}
     for c in KEY_COLUMNS:
         filled[c] = canonical_key(filled[c])
@@ -122,7 +123,7 @@ def typed_rows(rows: DataFrame, with_label: bool = True) -> DataFrame:
     credit = is_credit(filled["side"])
     label = [label_of_path(F.col("source_file")).alias("label")] if with_label else []
     typed = rows.select(
-        "source_file", "line_no", "loaded_at", *label,
+        "source_file", "line_no", "loaded_at", *keep, *label,
         *[filled[c].alias(c) for c in TEXT_COLUMNS if c != "amount"],
         F.col("account").alias("account_raw"),
         F.col("amount").alias("amount_text"),
@@ -177,16 +178,16 @@ def supplier_lines(staged: DataFrame, names: DataFrame | None = None,
     return typed_lines(narrow, names, prefix).where(F.col("company").isNotNull())
 
 
-def document_year_partials(lines: DataFrame) -> DataFrame:
-    """Per company, account, document, year and movement flag: the signed
-    sum, the line count, unreadable amounts, and the first line in file and
+def document_year_partials(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per company, account, document, year and movement flag, and the columns
+    named in ``by``: the signed sum, the line count, unreadable amounts, and the first line in file and
     line order with its supplier and date text.
 
     Every report is a combination of these groups, so the raw lines are
     aggregated once; map-side partial aggregation absorbs hot keys.
     """
     first = F.struct("source_file", "line_no", "supplier", "date_raw")
-    return lines.groupBy("company", "account_key", "document", "year", "movement").agg(
+    return lines.groupBy(*by, "company", "account_key", "document", "year", "movement").agg(
         F.sum("signed").alias("signed"),
         F.count(F.lit(1)).alias("entries"),
         F.sum(F.when(~F.col("amount_ok"), 1).otherwise(0)).alias("unreadable"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +89,19 @@ def bounded(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return small
 
 
-def small_table(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """A side table from rows that the driver holds, ready to be joined without another count."""
-    table = spark.createDataFrame(rows, schema)
+def local_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of text rows that the driver holds, made without Python workers."""
+    names = [field.split()[0] for field in schema.split(",")]
+    columns = [pa.array([row[i] for row in rows], pa.string()) for i in range(len(names))]
+    return spark.createDataFrame(pa.table(columns, names=names)).coalesce(1)
+
+
+def small_table(rows: DataFrame) -> DataFrame:
+    """``rows``, known to be few, computed once and ready to be joined without another count."""
+    found = rows.toArrow()
+    table = rows.sparkSession.createDataFrame(found, rows.schema)
     setattr(table, MATERIALIZED, True)
-    setattr(table, ROW_COUNT, len(rows))
+    setattr(table, ROW_COUNT, found.num_rows)
     return table
 
 
