@@ -21,7 +21,7 @@ from ..functions import (
     parse_amount,
     parse_entry_date,
 )
-from ..operators import analysis, catalog, prepare, quality, reconcile, requests
+from ..operators import analysis, catalog, prepare, quality, reconcile, requests, statements
 from ..operators.prepare import (
     KEY_COLUMNS,
     STAGED_COLUMNS,
@@ -361,3 +361,29 @@ def composition_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     time; the store lives under the shared folder."""
     store = f"{shared_dir(spark)}/stores/composition-{uuid.uuid4().hex}"
     return upsert.upsert_by_day(spark, staged_ledger(spark, folder), store)
+
+
+# Statements and audits over all years.
+
+def _all_years(spark: SparkSession, folder: str) -> PreparedLedger:
+    return prepare.prepare(staged_ledger(spark, folder), intervals=prepare.INTERVALS[:1])
+
+
+def supplier_statement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.supplier_statement(prepare.prepared_entries(_all_years(spark, folder)))
+
+
+def trial_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.trial_balance(prepare.clean_ledger(staged_ledger(spark, folder)))
+
+
+def split_invoices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.split_invoices(reconcile.supplier_composition(_all_years(spark, folder)))
+
+
+def supplier_payment_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.supplier_payment_days(prepare.prepared_entries(_all_years(spark, folder)))
+
+
+def reexport_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.reexport_impact(prepare.prepared_entries(_all_years(spark, folder)))
