@@ -252,7 +252,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
     buckets = _buckets(docs.agg(F.sum(F.octet_length(docs[text_col]))).first()[0] or 0)
     packed = _send_windows(rows.select("id", "tie", "text"), width, buckets, frequent_ngrams(docs, MINIMISER_WORDS, text_col))
     firsts = packed.groupBy("bucket").applyInArrow(_find_first(width, buckets), "home bigint, runs binary")
-    homes = rows.withColumn("home", F.expr(f"(id ^ tie) % {buckets}"))
+    homes = rows.withColumn("home", F.expr(f"pmod(id ^ tie, {buckets})"))
     cut = homes.groupBy("home").cogroup(firsts.groupBy("home")).applyInArrow(
         _cut_texts(width), "id bigint, unnamed boolean, n_words bigint, n_removed bigint, kept_text string")
     return cut.select(F.when(~F.col("unnamed"), F.col("id")).alias(id_col), "n_words", "n_removed", "kept_text")
