@@ -1,8 +1,10 @@
 """A quality classifier on random-indexing word vectors.
 
-Every word ending has a fixed sparse random vector.  A word's vector is the sum
-of those of its own ending and of the words around it, over the whole corpus,
-so words that keep the same company point the same way.  Words share a table
+Every word has a fixed sparse random index vector: one drawn from the word
+itself plus one drawn from its ending, which rare words share with frequent
+ones.  A word's vector is the sum of its own index vector and those of the
+words around it, over the whole corpus, so words that keep the same company
+point the same way.  Words share a table
 of fixed size by hash: it can be broadcast whatever the corpus holds.  A
 document is the mean of its words' vectors, which a small two-layer network
 maps to a probability, calibrated by a temperature on rows that the training
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +35,11 @@ PRECISION = 1 << 20
 TRAINING_ROWS = 20_000
 
 
-def _slots(words: Words) -> np.ndarray:
-    return (words.hashes() & np.uint64(SLOTS - 1)).astype(np.int64)
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _contexts(words: Words) -> np.ndarray:
+def _endings(words: Words) -> np.ndarray:
     """A hash of each word's last two bytes."""
     last = words.data[words.ends - 1].astype(np.uint64)
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0)
@@ -44,10 +47,11 @@ def _contexts(words: Words) -> np.ndarray:
 
 
 def _add_contexts(table: np.ndarray, words: Words) -> None:
-    slots, contexts = _slots(words), _contexts(words)
+    hashes = words.hashes()
+    slots = _slots(hashes)
     texts = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     signs = []
-    for k in range(NONZERO):
+    for contexts, k in product((hashes, _endings(words)), range(NONZERO)):
         random = mix(contexts + np.uint64(k + 1))
         signs.append(((random % np.uint64(DIMENSIONS)).astype(np.int64), np.where(random >> np.uint64(63), 1.0, -1.0)))
     for reach in range(REACH + 1):
@@ -113,7 +117,7 @@ def document_features(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         repeated = np.zeros(len(hashes))
         repeated[1:] = hashes[1:] == hashes[:-1]
         repeated[starts] = 0
-        pooled = _pooled(vectors, (hashes & np.uint64(SLOTS - 1)).astype(np.int64), counts)
+        pooled = _pooled(vectors, _slots(hashes), counts)
         features[filled, :DIMENSIONS] = pooled[filled] / counts[filled, None]
         features[filled, DIMENSIONS] = np.add.reduceat(repeated, starts) / counts[filled]
         features[filled, DIMENSIONS + 1] = np.log1p(counts[filled])

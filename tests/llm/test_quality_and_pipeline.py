@@ -37,6 +37,15 @@ def test_held_out_rows_are_told_apart(spark):
     assert sum((got[i] >= 0.5) == (i % 2 == 1) for i in unseen) >= 0.97 * len(unseen)
 
 
+def test_words_with_one_ending_are_told_apart(spark):
+    draw = random.Random(11)
+    rows = [(i, " ".join(f"{draw.choice(GOOD if i % 2 else BAD)}ing" for _ in range(40)), "s") for i in range(400)]
+    docs = documents(spark, rows)
+    scored = score_quality(docs, fit_quality(docs, label_table(spark, [(i, i % 2, 0) for i in range(400)])))
+    unseen = scored.where(held_out(docs["doc_id"])).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in unseen) >= 0.97 * len(unseen)
+
+
 def test_without_labels_or_rows_every_score_is_defined(spark):
     docs = documents(spark, [(1, "a b", "s"), (2, None, None)])
     model = fit_quality(docs, label_table(spark, []))
