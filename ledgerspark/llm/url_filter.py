@@ -55,6 +55,30 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(path, "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                        .otherwise(F.concat(done, F.array(step))))
+    ends_in_dots = F.element_at(steps, -1).isin(".", "..")
+    return F.concat(F.array_join(taken, "/"), F.when(ends_in_dots, "/").otherwise(""))
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page ``url``; null for schemes without a host, such as ``mailto:``."""
+    site, own_path = F.regexp_extract(url, r"^[^/?#]*://[^/?#]*", 0), url_path(url)
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)
+    folder = F.regexp_extract(own_path, r"(?s)^.*/", 0)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"^[^/?#]*:", 0), target))
+            .when(target.startswith("/"), F.concat(site, _without_dots(path), rest))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(url, r"^[^#]*", 0), target))
+            .when(target.startswith("?"), F.concat(site, own_path, target))
+            .otherwise(F.concat(site, _without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest)))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(url, target)``: where pages redirect to, and the canonical address they name."""
     url, html = pages[url_col], pages[html_col]
@@ -62,11 +86,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"(?i)\burl\s*=\s*" + _QUOTED, 1)
     links = pages.select(url.alias("url"), F.explode(F.array(canonical, refresh)).alias("target")).where(
         "url is not null and target != ''")
-    target, site = F.col("target"), F.regexp_extract("url", r"^[^/?#]*://[^/?#]*", 0)
-    absolute = (F.when(target.contains("://"), target)
-                .when(target.startswith("//"), F.concat(F.regexp_extract("url", r"^[^/?#]*:", 0), target))
-                .when(target.startswith("/"), F.concat(site, target)))
-    return links.select("url", absolute.alias("target")).where("target is not null")
+    return links.select("url", resolved(F.col("url"), F.col("target")).alias("target")).where("target is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame, id_col: str = "page_id",

@@ -2,6 +2,7 @@
 
 import math
 import random
+from urllib.parse import urljoin
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(frame.limit(0), RULES, page_links(frame.limit(0))).count() == 0
 
 
+def test_relative_targets_name_addresses_on_the_page_s_site(spark):
+    urls = ["http://a.net/d/e/p.html?q=1/2#f", "https://a.net/d/", "http://a.net", "http://a.net?q"]
+    targets = ["next.html", "?page=1", "../a", "../../../a?b/../c", "./", "..", "x/./y/../z#t", "/m/../n", "/", "#top",
+               "//b.org/x", "http://c.org/y", "go?to=http://c.org/", "/go?to=http://c.org/"]
+    cases = [(url, target) for url in urls for target in targets]
+    frame = spark.createDataFrame([(u, f'<link rel="canonical" href="{t}">') for u, t in [*cases, (urls[0], "mailto:x@a.net")]],
+                                  "url string, html string")
+    assert sorted(tuple(r) for r in page_links(frame).collect()) == sorted((u, urljoin(u, t)) for u, t in cases)
+    blocked = spark.createDataFrame([(1, "http://b.io/x/1", '<link rel="canonical" href="../de/2">'), (2, "http://b.io/de/2", None)],
+                                    "page_id bigint, url string, html string")
+    verdicts = judge_urls(blocked, [Rule("b.io/de/", "block")], page_links(blocked)).collect()
+    assert {r.page_id: r.verdict for r in verdicts} == {1: "block", 2: "block"}
+
+
 def shingles(text):
     said = ["".join(c.lower() if c.isascii() else c for c in w) for w in words(text)]
     return {tuple(said[i:i + 5]) for i in range(len(said) - 4)} if len(said) >= 5 else {tuple(said)} - {()}
