@@ -226,3 +226,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     found = connected_components(links).withColumnRenamed("node", "id")
     return sets.select("id", "n").join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """Every pair of ids ``(a, b)``, a < b, whose texts link as in ``near_duplicates``.
+
+    All candidates are verified, also within a group, so a group of n copies
+    gives n * (n - 1) / 2 pairs.  Where the groups are enough,
+    ``near_duplicates`` finds them with far fewer comparisons.
+    """
+    rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
+    common = frequent_ngrams(rows, width, lower_ascii=True)
+    named = materialize(_short_lists(rows, width, percent, common)).where("id is not null and n > 0")
+    members = materialize(_shared_members(named).union(named.select(F.explode("common"), "id", "n")))
+    meetings = members.toDF("shingle", "a", "a_n").join(members.toDF("shingle", "b", "b_n"), "shingle").where("a < b")
+    return _linked(_candidates(meetings, percent), rows, width, percent).distinct()

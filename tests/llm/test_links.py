@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.jaccard_join import near_duplicates
+from ledgerspark.llm.jaccard_join import near_duplicates, similar_pairs
 from ledgerspark.llm.url_filter import Rule, judge_urls, page_links
 from ledgerspark.llm.vector_dedup import link_vectors
 
@@ -89,10 +89,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     rows = [(i, text, "s") for i, text in enumerate(texts)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, rows)).collect()}
     assert got == {i: (len(sets[i]), wanted[i]) for i in wanted}
+    assert sorted(tuple(r) for r in similar_pairs(documents(spark, rows)).collect()) == sorted(links)
 
 
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+    assert similar_pairs(documents(spark, [])).count() == 0
 
 
 def test_similar_vectors_are_found_and_no_others(spark):
