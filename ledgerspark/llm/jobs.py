@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..tables import read_table
 from . import byte_bpe, exact_dedup, jaccard_join, mixing, quality, sharding, substring_dedup, url_filter, vector_dedup
 from .chat_packing import pack_conversations, unpack_conversations
+from .fill_middle import fill_in_middle, restored
+from .manifest import dataset_proofs, fold_path, leaf_digest, siblings_text
+from .vector_search import top_matches
 
 URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
              url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
@@ -80,3 +83,26 @@ def chats_read_back(turns: DataFrame) -> DataFrame:
     return found.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("bigint").alias("n_turns"),
                         F.sha2(F.concat(said, F.lit("\n")), 256).alias("turns_sha256"), F.length("loss_text").cast("bigint").alias("loss_chars"),
                         F.sha2("loss_text", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its parts rearranged for filling in the middle, and what is restored from that."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def received_documents(docs: DataFrame) -> DataFrame:
+    """Whether each document, whose text arrived as ``received_text``, is what the dataset's manifest vouches for."""
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = leaf_digest(*fields, docs["text"])
+    received = F.when(~docs["text"].eqNullSafe(docs["received_text"]), leaf_digest(*fields, docs["received_text"]))
+    proofs = dataset_proofs(docs.select("doc_id", "source", leaf.alias("leaf"), received.alias("received")))
+    found = proofs.withColumn("folded_root", fold_path(F.coalesce("received", "leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings_text(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth vector among all others."""
+    return top_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
