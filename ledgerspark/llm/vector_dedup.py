@@ -88,8 +88,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = TABLES,
     # Equal vectors are one, with the smallest id and a count.
     named = usable.select("id", "label", "vector", F.xxhash64("vector").alias("key"))
     heads = materialize(named.groupBy("label", "key", "vector").agg(F.min("id").alias("head"), F.count("id").alias("copies")))
+    # A power of two brings the largest entry near 1 without rounding, so that no square overflows or vanishes.
+    exponent = F.greatest(F.floor(F.log2(F.array_max(F.transform("vector", lambda x: F.abs(x))))), F.lit(-1000))
+    scaled = heads.withColumn("factor", F.pow(F.lit(2.0), -exponent)).withColumn("vector", F.expr("transform(vector, x -> x * factor)"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    single = heads.select(F.col("head").alias("id"), "label", "vector", "copies", norm.alias("norm"))
+    single = scaled.select(F.col("head").alias("id"), "label", "vector", "copies", norm.alias("norm"))
 
     placed = materialize(_bucketed(single, tables))
     own = placed.where("own").select(F.col("id").alias("other"), "label", "hash_table", "bucket")

@@ -122,3 +122,13 @@ def test_similar_vectors_are_found_and_no_others(spark):
     assert sum(got[i].n_links for i in range(plain)) >= 0.95 * links.sum() > 100
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(plain, len(rows)))
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_tiny_and_huge_vectors_link_like_others(spark):
+    draw = np.random.default_rng(10)
+    centres = draw.normal(size=(10, 8))
+    plain = [centre + draw.normal(scale=0.01, size=8) for centre in centres for _ in range(2)]
+    sizes = [1.0, 1e-200, 1e200, 1e-320, 1e307]
+    rows = [(i, 1, (vector * sizes[i % 5]).tolist()) for i, vector in enumerate(plain)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i - i % 2) for i in range(20)}
