@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Folders made for local applications that name none.
+_local_dirs: dict[str, str] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table named ``name`` inside ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -31,14 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting is required.  A local session (one machine, as
-    in tests) without it gets a fresh folder of its own, set on the session.
+    in tests) without it gets a fresh folder, the same one for the whole
+    application.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="ledgerspark-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        application = spark.sparkContext.applicationId
+        if application not in _local_dirs:
+            _local_dirs[application] = tempfile.mkdtemp(prefix="ledgerspark-")
+        folder = _local_dirs[application]
     return folder.rstrip("/")
 
 
