@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import bounded, materialize
+from ..tables import bounded, join_small, materialize
 
 _PART = "_numbering_part"
 _ID = "_numbering_id"
@@ -53,3 +53,17 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list,
     joined = indexed.join(offsets, cond)
     position = (F.col(_BEFORE) + (F.col(_ID) - F.col(_FIRST)) + F.lit(1)).cast("bigint")
     return joined.select(*df.columns, position.alias(name))
+
+
+def number_read_rows(read: DataFrame, whole: str, part: str, place: str, name: str = "position") -> DataFrame:
+    """Rows of files that were read in parts, counted from 1 within each ``whole``.
+
+    ``part`` orders the parts of a file or report, and ``place`` is
+    ``monotonically_increasing_id`` taken while reading: the rows of one part
+    have ids without gaps.  Both columns are dropped.
+    """
+    parts = read.groupBy(whole, part).agg(F.count(F.lit(1)).alias(_COUNT), F.min(place).alias(_FIRST))
+    earlier = Window.partitionBy(whole).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select(whole, part, (F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)) - F.col(_FIRST) + 1).alias(_BEFORE))
+    others = [c for c in read.columns if c not in (part, place)]
+    return join_small(read, shifts, [whole, part]).select(*others, (F.col(place) + F.col(_BEFORE)).alias(name))

@@ -36,7 +36,7 @@ from ..functions import (
     parse_entry_date,
     signed,
 )
-from ..tables import bounded, join_small, materialize
+from ..tables import bounded, join_small, materialize, write_table
 
 # Chart-of-accounts prefix of the supplier liability accounts.
 SUPPLIER_PREFIX = "2.1.2.01"
@@ -178,6 +178,21 @@ def supplier_lines(staged: DataFrame, names: DataFrame | None = None,
     return typed_lines(narrow, names, prefix).where(F.col("company").isNotNull())
 
 
+UNREADABLE_COLUMNS = ("source_file", "line_no", "company", "account", "amount_text")
+
+
+def keep_lines(lines: DataFrame) -> DataFrame:
+    """Write typed supplier lines as a table, those with an unreadable amount in a
+    part of their own, and read it back: later steps reuse it, and
+    ``unreadable_lines`` reads that part alone."""
+    return write_table(lines, "supplier_lines", ["amount_ok"])
+
+
+def unreadable_lines(kept: DataFrame) -> DataFrame:
+    """The supplier lines whose amount cannot be read, with its text."""
+    return kept.where(~F.col("amount_ok")).select(*UNREADABLE_COLUMNS)
+
+
 def document_year_partials(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per company, account, document, year and movement flag, and the columns
     named in ``by``: the signed sum, the line count, unreadable amounts, and the first line in file and
@@ -266,14 +281,18 @@ class PreparedLedger:
 
 def prepare(staged: DataFrame, prefix: str = SUPPLIER_PREFIX, intervals=INTERVALS,
             names: DataFrame | None = None, strict: bool = False,
-            clamp_cutoff: bool = False) -> PreparedLedger:
+            clamp_cutoff: bool = False, keep: bool = False) -> PreparedLedger:
     """Clean, filter, aggregate and cut the staged ledger once for all reports.
 
     ``strict`` makes an unreadable supplier-account amount fail the job
     instead of being quarantined; ``clamp_cutoff`` moves a cutoff year
-    without lines to the first year of the interval that has some."""
+    without lines to the first year of the interval that has some; ``keep``
+    stores the typed lines, so that the staged ledger is read once and the
+    unreadable ones can be delivered beside any report."""
     names = materialize(company_names(staged) if names is None else names)
     lines = supplier_lines(staged, names, prefix)
+    if keep:
+        lines = keep_lines(lines)
     return prepare_lines(lines, names, names.select("company").distinct(), intervals, strict,
                          clamp_cutoff)
 

@@ -46,6 +46,15 @@ def prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, PreparedLedge
     return staged, prepare.prepare(staged)
 
 
+def prepared_with_errors(spark: SparkSession, folder: str, strict: bool) -> PreparedLedger:
+    """The preparation, with the lines whose supplier-account amount cannot be
+    read written as the table ``unreadable_amounts`` beside the result.  With
+    ``strict`` such a line fails the job."""
+    prep = prepare.prepare(staged_ledger(spark, folder), keep=True, strict=strict)
+    write_table(prepare.unreadable_lines(prep.lines), "unreadable_amounts")
+    return prep
+
+
 # Scalar cleaning, one row per distinct staged line.
 
 def parse_amount_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,16 +131,20 @@ def opening_balance_once_job(spark: SparkSession, folder: str) -> DataFrame:
         "interval_label", "company", "source_file", "line_no", "year", "entry_type")
 
 
-def signed_amount_job(spark: SparkSession, folder: str) -> DataFrame:
+def signed_amount_job(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Signed amounts; unreadable ones are null and also written as a table,
+    or fail the job with ``strict``."""
     staged = staged_ledger(spark, folder)
-    names = prepare.company_names(staged)
-    lines = prepare.typed_lines(staged, names, SUPPLIER_PREFIX)
-    return lines.select("source_file", "line_no", "side", "signed")
+    kept = prepare.keep_lines(prepare.typed_lines(staged, prepare.company_names(staged), SUPPLIER_PREFIX))
+    unreadable = write_table(prepare.unreadable_lines(kept), "unreadable_amounts")
+    if strict and (line := unreadable.first()):
+        raise ValueError(f"unreadable amount {line.amount_text!r} in line {line.line_no} of {line.source_file}")
+    return kept.select("source_file", "line_no", "side", "signed")
 
 
-def prepared_entries_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, prep = prepared(spark, folder)
-    return prepare.prepared_entries(prep)
+def prepared_entries_job(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The entries of both reports, kept as a table."""
+    return write_table(prepare.prepared_entries(prepared_with_errors(spark, folder, strict)), "prepared_entries")
 
 
 # Reconciliation.
@@ -183,9 +196,8 @@ def report_order_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.report_order(prep)
 
 
-def supplier_composition_job(spark: SparkSession, folder: str) -> DataFrame:
-    _, prep = prepared(spark, folder)
-    return reconcile.supplier_composition(prep)
+def supplier_composition_job(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return reconcile.supplier_composition(prepared_with_errors(spark, folder, strict))
 
 
 def balance_check_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,13 +357,12 @@ def requested_compositions_job(spark: SparkSession, folder: str) -> DataFrame:
     status = requests.request_status(staged, reqs)
     write_table(status.where(F.col("status") != "ok")
                 .select("request_id", F.col("status").alias("reason")), "failed_requests")
-    return requests.requested_compositions(staged, reqs, prepare.company_names(staged))
+    return requests.requested_compositions(staged, reqs)
 
 
 def requested_balance_checks_job(spark: SparkSession, folder: str) -> DataFrame:
     staged = staged_ledger(spark, folder)
-    return requests.requested_balance_checks(staged, read_table(spark, folder, REQUESTS),
-                                             prepare.company_names(staged))
+    return requests.requested_balance_checks(staged, read_table(spark, folder, REQUESTS))
 
 
 # Incremental maintenance.

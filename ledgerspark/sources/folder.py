@@ -17,10 +17,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..tables import bounded, join_small, materialize
+from ..operators.numbering import number_read_rows
+from ..tables import bounded, materialize
 
 # Files that one reader is given at most: each is an entry in its settings.
 FILES_AT_ONCE = 5000
@@ -70,11 +71,7 @@ def _pieces(spark: SparkSession, addresses: dict[int, str], order: str) -> DataF
 
 def numbered_lines(pieces: DataFrame) -> DataFrame:
     """``(file_id, line_no, raw)``: a line's number is its place in its block after all lines of earlier blocks."""
-    blocks = pieces.groupBy("file_id", "block").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("file_id", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return join_small(pieces, starts, ["file_id", "block"]).select(
-        "file_id", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "raw")
+    return number_read_rows(pieces, "file_id", "block", "place", "line_no").select("file_id", F.col("line_no").cast("int"), "raw")
 
 
 def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
