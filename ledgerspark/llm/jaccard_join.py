@@ -8,6 +8,12 @@ lists are merged, by the sort of a shuffle, and a candidate must occur in T - L
 of them.  Long lists are never expanded: the candidate is looked up in them by
 binary search, here in the sorted shingles of the candidate itself.
 
+Of two texts the smaller one is found by its first shingles only, the larger
+one by more of them.  Rare shingles come first, and of equally large texts the
+one with more rare shingles counts as the smaller.  So a copy of a template with
+many changes of its own is found by these changes, not by the template that
+thousands of others hold.
+
 Copies with equal shingles are one candidate.  The members of a short list are
 first compared with one of them only, a few times over.  Links found so join a
 group of near copies, and only members that are still apart are then compared
@@ -29,7 +35,10 @@ from .components import connected_components
 from .frequent import frequent_ngrams, is_listed
 from .words import find_words, map_texts, mix, ngram_hashes, spans, text_slices, window_starts
 
-POSTING = np.dtype([("shingle", "<i8"), ("id", "<i8"), ("n", "<i8")])
+POSTING = np.dtype([("shingle", "<i8"), ("id", "<i8"), ("rank", "<i8")])
+# A rank holds the number of shingles above these bits, then how few of them are rare, and
+# in the last bit whether the shingle is among the first ones, by which a smaller text is found.
+RARE_BITS = 20
 # How often each list is compared with one member before all that are apart meet.
 PIVOTS = 3
 # Postings that a bucket should hold, before compression.
@@ -68,11 +77,18 @@ def required_overlap(n: np.ndarray, percent: int) -> np.ndarray:
 
 def required_short(n: np.ndarray, percent: int) -> np.ndarray:
     """In how many of its short lists a similar text stands at least."""
-    return np.minimum(1 + n // 20, required_overlap(n, percent))
+    return np.minimum(1 + n // 60, required_overlap(n, percent))
+
+
+def first_shingles(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles of a text suffice to find it from any similar text that is not smaller."""
+    return n - -(-2 * percent * n // (100 + percent)) + required_short(n, percent)
 
 
 def _short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per text: how many shingles, a 128-bit key of the whole set, and those with short lists, rare and common."""
+    """Per text: how many shingles, its rank, a 128-bit key of the whole set, and those with short lists, rare and common.
+
+    The ``first`` of these lists' shingles find it from larger texts."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -87,18 +103,29 @@ def _short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray)
                 listed = is_listed(values, common)
                 order = np.lexsort((listed, owner))
                 chosen = counts - required_overlap(counts, percent) + required_short(counts, percent)
-                rare = np.minimum(chosen, counts - np.bincount(owner[listed], minlength=len(counts)))
+                unlisted = counts - np.bincount(owner[listed], minlength=len(counts))
+                rare = np.minimum(chosen, unlisted)
+                most = (1 << RARE_BITS) - 1
+                rank = (counts << RARE_BITS | most - np.minimum(unlisted, most)) << 1
                 lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)),
                                                   pa.array(values[order][spans(begin, size)].view(np.int64)))
                          for begin, size in ((first[:-1], rare), (first[:-1] + rare, chosen - rare))]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts), *keys, *lists],
-                                                 ["id", "n", "key1", "key2", "rare", "common"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(counts), pa.array(rank), pa.array(first_shingles(counts, percent)), *keys, *lists],
+                    ["id", "n", "rank", "first", "key1", "key2", "rare", "common"])
 
-    return map_texts(docs, describe, "id bigint, n bigint, key1 bigint, key2 bigint, rare array<bigint>, common array<bigint>")
+    return map_texts(docs, describe, "id bigint, n bigint, rank bigint, first bigint, key1 bigint, key2 bigint, "
+                                     "rare array<bigint>, common array<bigint>")
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """``(shingle, id, rank)`` of all short lists, with the last bit of the rank set."""
+    common = sets.select("id", "rank", (F.col("first") - F.size("rare")).alias("left"), F.posexplode("common").alias("pos", "shingle"))
+    return _shared_members(sets).union(common.select("shingle", "id", F.col("rank") + (F.col("pos") < F.col("left")).cast("bigint")))
 
 
 def _shared_members(sets: DataFrame) -> DataFrame:
-    """``(shingle, id, n)`` for every rare shingle that several texts hold.
+    """``(shingle, id, rank)`` for every rare shingle that several texts hold.
 
     Most shingles stand in one text only.  They travel packed, and never
     become rows.  A rare shingle has a list of bounded length.
@@ -112,7 +139,9 @@ def _shared_members(sets: DataFrame) -> DataFrame:
             sizes = np.array(lists.value_lengths(), np.int64)
             postings = np.zeros(int(sizes.sum()), POSTING)
             postings["shingle"] = np.asarray(lists.flatten())
-            postings["id"], postings["n"] = np.repeat(batch.column("id").to_numpy(), sizes), np.repeat(batch.column("n").to_numpy(), sizes)
+            postings["id"] = np.repeat(batch.column("id").to_numpy(), sizes)
+            place = np.arange(len(postings)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            postings["rank"] = np.repeat(batch.column("rank").to_numpy(), sizes) + (place < np.repeat(batch.column("first").to_numpy(), sizes))
             home = postings["shingle"] % buckets
             order = np.argsort(home, kind="stable")
             postings, home = postings[order], home[order]
@@ -124,16 +153,16 @@ def _shared_members(sets: DataFrame) -> DataFrame:
 
     def find(table: pa.Table) -> pa.Table:
         columns = [np.frombuffer(zstandard.decompress(blob), np.int64).reshape(3, -1) for blob in table.column("packed").to_pylist()]
-        shingle, ids, n = np.concatenate(columns, axis=1)
+        shingle, ids, rank = np.concatenate(columns, axis=1)
         order = np.lexsort((ids, shingle))
-        shingle, ids, n = shingle[order], ids[order], n[order]
+        shingle, ids, rank = shingle[order], ids[order], rank[order]
         first = np.searchsorted(shingle, shingle)
         last = np.searchsorted(shingle, shingle, "right") - 1
         shared = ids[first] != ids[last]
-        return pa.table({"shingle": shingle[shared], "id": ids[shared], "n": n[shared]})
+        return pa.table({"shingle": shingle[shared], "id": ids[shared], "rank": rank[shared]})
 
-    packed = sets.select("id", "n", "rare").mapInArrow(send, "bucket bigint, packed binary")
-    return packed.groupBy("bucket").applyInArrow(find, "shingle bigint, id bigint, n bigint")
+    packed = sets.select("id", "rank", "first", "rare").mapInArrow(send, "bucket bigint, packed binary")
+    return packed.groupBy("bucket").applyInArrow(find, "shingle bigint, id bigint, rank bigint")
 
 
 def enough_shared(one: np.ndarray, other: np.ndarray, percent: int, found: int = 0) -> bool:
@@ -170,15 +199,32 @@ def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
     return map_texts(both, verify, "a bigint, b bigint")
 
 
+def _meet(one: str, other: str, percent: int) -> str:
+    """Whether two members of a list may belong to similar texts: close in size, and the smaller one found by this shingle.
+
+    Texts of one rank are told apart by their ids.
+    """
+    def smaller(a: str, b: str) -> str:
+        size = f"({a}rank >> {RARE_BITS + 1}) * 100 >= ({b}rank >> {RARE_BITS + 1}) * {percent}"
+        before = f"({a}rank >> 1) < ({b}rank >> 1) or (({a}rank >> 1) = ({b}rank >> 1) and {a}id < {b}id)"
+        return f"({a}rank % 2 = 1 and ({before}) and {size})"
+
+    return f"({smaller(one, other)} or {smaller(other, one)})"
+
+
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of similar length that meet in enough short lists, from ``(shingle, a, a_n, b, b_n)``."""
-    fewer, more = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
-    needed = F.expr(f"least(1 + fewer div 20, (fewer * {percent} + 99) div 100)")  # required_short
-    close = meetings.where(fewer * 100 >= more * percent).select("shingle", "a", "b", fewer.alias("fewer"))
-    return close.distinct().groupBy("a", "b").agg(F.count("shingle").alias("times"), F.min("fewer").alias("fewer")).where(
+    """Pairs that meet in enough short lists, from ``(shingle, a, b, fewer)``."""
+    needed = F.expr(f"least(1 + fewer div 60, (fewer * {percent} + 99) div 100)")  # required_short
+    return meetings.distinct().groupBy("a", "b").agg(F.count("shingle").alias("times"), F.min("fewer").alias("fewer")).where(
         F.col("times") >= needed).select("a", "b")
 
 
+def _pair(one: str, other: str) -> list:
+    """The ids of two members in order, and the size of the smaller text."""
+    return [F.least(f"{one}id", f"{other}id").alias("a"), F.greatest(f"{one}id", f"{other}id").alias("b"),
+            F.expr(f"least({one}rank, {other}rank) >> {RARE_BITS + 1}").alias("fewer")]
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """For every row: its id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
@@ -197,30 +243,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     # Equal sets are one: the smallest id stands for all.
     classes = materialize(named.groupBy("key1", "key2").agg(F.min("id").alias("head")))
     copies = named.select("id", "key1", "key2").join(classes, ["key1", "key2"]).select("head", "id").where("id != head")
-    members = _shared_members(named).union(named.select(F.explode("common"), "id", "n"))
-    members = materialize(members.join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select("shingle", "id", "n"))
+    members = materialize(_members(named).join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi").select(
+        "shingle", "id", "rank"))
 
     links, placed = None, members.withColumn("component", F.col("id"))
     for attempt in range(PIVOTS):
-        pivot = F.min(F.struct(F.xxhash64("id", F.lit(attempt)), "id", "n", "component")).alias("pivot")
+        # The member with the fewest rare shingles is closest to what all share; later ones are drawn at random.
+        central = F.expr(f"-((rank >> 1) & {(1 << RARE_BITS) - 1})") if attempt == 0 else F.lit(0)
+        pivot = F.min(F.struct(central, F.xxhash64("id", F.lit(attempt)), "id", "rank", "component")).alias("pivot")
         lists = placed.groupBy("shingle").agg(pivot, F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        meetings = placed.join(lists, "shingle").where("component != pivot.component").select(
-            "shingle", F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"),
-            F.col("n").alias("a_n"), F.col("pivot.n").alias("b_n"))
+        pivots = lists.select("shingle", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("id", "rank", "component")))
+        meetings = placed.join(pivots, "shingle").where("component != pivot_component").where(_meet("", "pivot_", percent)).select(
+            "shingle", *_pair("", "pivot_"))
         new = materialize(_linked(_candidates(meetings, percent), rows, width, percent))
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
         joined = connected_components(links).select(F.col("node").alias("id"), "component")
-        placed = materialize(members.join(joined, "id", "left").select("shingle", "id", "n", F.coalesce("component", "id").alias("component")))
+        placed = materialize(members.join(joined, "id", "left").select("shingle", "id", "rank", F.coalesce("component", "id").alias("component")))
     # In each list, those outside its largest component meet all members they are not yet joined with.
     main = placed.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"), F.count("component").alias("parts")).where("parts > 1")
     apart = placed.join(main, "shingle")
-    strays = apart.where("component != main").select("shingle", F.col("id").alias("stray"), F.col("n").alias("stray_n"),
-                                                     F.col("component").alias("stray_component"))
-    meetings = apart.join(strays, "shingle").where("component != stray_component").select(
-        "shingle", F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"), F.col("n").alias("a_n"), F.col("stray_n").alias("b_n"))
+    strays = apart.where("component != main").select("shingle", *(F.col(c).alias(f"stray_{c}") for c in ("id", "rank", "component")))
+    meetings = apart.join(strays, "shingle").where("component != stray_component").where(_meet("", "stray_", percent)).select(
+        "shingle", *_pair("", "stray_"))
     rest = _linked(_candidates(meetings, percent), rows, width, percent).union(copies)
     links = rest if links is None else links.union(rest)
     found = connected_components(links).withColumnRenamed("node", "id")
@@ -239,6 +286,7 @@ def similar_pairs(docs: DataFrame, percent: int = 80, width: int = 5, id_col: st
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
     common = frequent_ngrams(rows, width, lower_ascii=True)
     named = materialize(_short_lists(rows, width, percent, common)).where("id is not null and n > 0")
-    members = materialize(_shared_members(named).union(named.select(F.explode("common"), "id", "n")))
-    meetings = members.toDF("shingle", "a", "a_n").join(members.toDF("shingle", "b", "b_n"), "shingle").where("a < b")
+    members = materialize(_members(named))
+    others = members.toDF("shingle", "other_id", "other_rank")
+    meetings = members.join(others, "shingle").where("id < other_id").where(_meet("", "other_", percent)).select("shingle", *_pair("", "other_"))
     return _linked(_candidates(meetings, percent), rows, width, percent).distinct()

@@ -63,6 +63,8 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    # A worker lives on after its task: what it needed once goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

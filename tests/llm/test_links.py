@@ -7,6 +7,7 @@ from urllib.parse import urljoin
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerspark.llm import jaccard_join
 from ledgerspark.llm.components import connected_components
 from ledgerspark.llm.jaccard_join import near_duplicates, similar_pairs
 from ledgerspark.llm.url_filter import Rule, judge_urls, page_links
@@ -92,6 +93,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(tuple(r) for r in similar_pairs(documents(spark, rows)).collect()) == sorted(links)
 
 
+def test_copies_just_too_different_are_not_all_compared(spark, monkeypatch):
+    """300 copies of one text, each with four words of its own, link with nothing: all pairs would be 44,850."""
+    draw = random.Random(11)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(300):
+        changed = list(base)
+        for part in range(4):
+            changed[part * 30 + draw.randrange(8, 22)] = f"own{i}x{part}"
+        texts.append(" ".join(changed))
+    compared = []
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    linked = jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    found = near_duplicates(documents(spark, [(i, text, "s") for i, text in enumerate(texts)])).collect()
+    sets = [shingles(text) for text in texts]
+    links = [(a, b) for b in range(300) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert {r.doc_id: r.component_id for r in found} == components(range(300), links)
+    assert sum(compared) < 3000
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     assert similar_pairs(documents(spark, [])).count() == 0
