@@ -178,14 +178,18 @@ def supplier_lines(staged: DataFrame, names: DataFrame | None = None,
     return typed_lines(narrow, names, prefix).where(F.col("company").isNotNull())
 
 
+KEPT_COLUMNS = ("source_file", "line_no", "company", "account", "account_key", "document", "entry_type", "side", "year", "movement",
+                "date_raw", "supplier", "signed", "amount_text", "amount_ok")
 UNREADABLE_COLUMNS = ("source_file", "line_no", "company", "account", "amount_text")
 
 
 def keep_lines(lines: DataFrame) -> DataFrame:
     """Write typed supplier lines as a table, those with an unreadable amount in a
     part of their own, and read it back: later steps reuse it, and
-    ``unreadable_lines`` reads that part alone."""
-    return write_table(lines, "supplier_lines", ["amount_ok"])
+    ``unreadable_lines`` reads that part alone.  The columns are those that
+    the reports and their entries use."""
+    return write_table(lines.withColumn("amount_text", F.when(~F.col("amount_ok"), F.col("amount_text"))).select(*KEPT_COLUMNS),
+                       "supplier_lines", ["amount_ok"])
 
 
 def unreadable_lines(kept: DataFrame) -> DataFrame:
