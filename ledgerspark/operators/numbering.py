@@ -67,3 +67,19 @@ def number_read_rows(read: DataFrame, whole: str, part: str, place: str, name: s
     shifts = parts.select(whole, part, (F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)) - F.col(_FIRST) + 1).alias(_BEFORE))
     others = [c for c in read.columns if c not in (part, place)]
     return join_small(read, shifts, [whole, part]).select(*others, (F.col(place) + F.col(_BEFORE)).alias(name))
+
+
+def sum_before(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str, name: str, block_rows: int = 100_000) -> DataFrame:
+    """``df`` with the sum of ``value`` over the earlier rows of each group, in ``order_cols`` order.
+
+    A large group is summed in blocks of ``block_rows``, each of which starts
+    from the total of those before.  Group keys are never null.
+    """
+    placed = materialize(number_rows(df, group_cols, order_cols, _ID).withColumn(_PART, F.expr(f"({_ID} - 1) div {block_rows}")))
+    earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(*group_cols, _PART).agg(F.sum(value).alias(_COUNT))
+    carried = totals.select(*group_cols, _PART, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE)).where(f"{_PART} > 0")
+    inside = Window.partitionBy(*group_cols, _PART).orderBy(_ID).rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.withColumn(_FIRST, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return join_small(summed, carried, [*group_cols, _PART], "left").select(
+        *df.columns, (F.col(_FIRST) + F.coalesce(_BEFORE, F.lit(0))).alias(name))

@@ -21,7 +21,7 @@ from ..functions import (
     parse_amount,
     parse_entry_date,
 )
-from ..operators import analysis, catalog, prepare, quality, reconcile, requests, statements
+from ..operators import analysis, catalog, payments, prepare, quality, reconcile, requests, statements
 from ..operators.prepare import (
     KEY_COLUMNS,
     STAGED_COLUMNS,
@@ -398,3 +398,11 @@ def supplier_payment_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def reexport_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return statements.reexport_impact(prepare.prepared_entries(_all_years(spark, folder)))
+
+
+def payments_without_invoice_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payments_without_invoice(prepare.prepared_entries(_all_years(spark, folder)))
+
+
+def payment_allocation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_allocation(reconcile.supplier_composition(_all_years(spark, folder)))

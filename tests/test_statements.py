@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from ledgerspark.operators import statements
+from ledgerspark.operators import numbering, statements
 
 ENTRIES = ("company string, source_file string, line_no int, account_key string, document string, entry_type string, "
            "date_raw string, supplier string, signed decimal(20,4)")
@@ -40,3 +40,9 @@ def test_invoices_written_in_two_ways_are_joined(spark):
     found = statements.split_invoices(spark.createDataFrame(rows, "company string, account_key string, document string, balance decimal(30,4)"))
     assert {(r.document, r.invoice_number, r.joined_balance, r.cleared) for r in found.collect()} == {
         ("NF-0123", "123", 0, True), ("123", "123", 0, True), ("NF 5", "5", 4, False), ("5", "5", 4, False)}
+
+
+def test_sums_before_carry_over_blocks(spark):
+    rows = spark.createDataFrame([("a", n, n * n) for n in range(50)] + [("b", 3, 5)], "g string, n int, v int")
+    found = numbering.sum_before(rows, ["g"], ["n"], "v", "earlier", block_rows=7).collect()
+    assert {(r.g, r.n): r.earlier for r in found} == {**{("a", n): sum(m * m for m in range(n)) for n in range(50)}, ("b", 3): 0}
