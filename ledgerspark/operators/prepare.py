@@ -36,7 +36,7 @@ from ..functions import (
     parse_entry_date,
     signed,
 )
-from ..tables import bounded, join_small, materialize, write_table
+from ..tables import join_small, materialize, write_table
 
 # Chart-of-accounts prefix of the supplier liability accounts.
 SUPPLIER_PREFIX = "2.1.2.01"
