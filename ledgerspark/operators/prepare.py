@@ -234,8 +234,9 @@ def clamp_to_data(cutoffs: DataFrame, partials: DataFrame) -> DataFrame:
         F.coalesce(F.min("year"), F.first("cutoff")).cast("int").alias("cutoff"))
 
 
-def interval_cutoffs(bounds: DataFrame, intervals=INTERVALS, strict: bool = False) -> DataFrame:
-    """One row per company and interval with its cutoff year.
+def interval_cutoffs(bounds: DataFrame, intervals=INTERVALS, strict: bool = False,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per company and interval with its cutoff year and the columns to ``keep``.
 
     The cutoff is the minimum year for all years and ``max - n + 1`` for the
     latest ``n`` years; it is not moved to a year that has rows.  With
@@ -251,10 +252,10 @@ def interval_cutoffs(bounds: DataFrame, intervals=INTERVALS, strict: bool = Fals
     error = F.raise_error(F.concat(
         F.lit("unreadable supplier-account amount in the ledger of company "),
         F.col("company")))
-    return bounds.select("company", "min_year", "max_year", "unreadable",
+    return bounds.select("company", *keep, "min_year", "max_year", "unreadable",
                          F.explode(choices).alias("i")).select(
         F.col("i.interval_label").alias("interval_label"),
-        "company",
+        "company", *keep,
         (F.when(F.col("unreadable") > 0, error).otherwise(cutoff) if strict else cutoff)
         .cast("int").alias("cutoff"),
     )

@@ -21,7 +21,7 @@ from ..functions import (
     parse_amount,
     parse_entry_date,
 )
-from ..operators import analysis, catalog, payments, prepare, quality, reconcile, requests, statements
+from ..operators import analysis, catalog, history, payments, prepare, quality, reconcile, requests, statements
 from ..operators.prepare import (
     KEY_COLUMNS,
     STAGED_COLUMNS,
@@ -200,6 +200,11 @@ def supplier_composition_job(spark: SparkSession, folder: str, strict: bool = Fa
     return reconcile.supplier_composition(prepared_with_errors(spark, folder, strict))
 
 
+def report_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the open-invoice reports showed at any moment, kept as a table."""
+    return write_table(history.report_history(prepare.supplier_lines(staged_ledger(spark, folder))), "report_history")
+
+
 def balance_check_job(spark: SparkSession, folder: str) -> DataFrame:
     _, prep = prepared(spark, folder)
     return reconcile.balance_check(prep)
