@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ..tables import materialize
 from .words import map_texts
 
+# Groups of vectors that each query is sent to, at most.
+GROUPS = 200
 # A histogram has 2 ** BIN_BITS bins.
 BIN_BITS = 11
 QUERY_BLOCK = 1024
@@ -139,12 +141,13 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
 
     widest = rows.agg(F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))).first()
     top = min(LARGEST, (widest[0] or 0) * (int(min((widest[1] or 0) * scale, HUGE)) + 1) ** 2)
-    slots, blocks = max(1, packed.count()), -(-queries.count() // QUERY_BLOCK)
+    slots, blocks = min(GROUPS, max(1, packed.count())), -(-queries.count() // QUERY_BLOCK)
     placed = packed.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(slots)))
 
     def meet(state: DataFrame) -> DataFrame:
+        # The queries look small to the planner, which would broadcast all their copies: this join has to shuffle.
         asked = _packed(state.repartition(max(1, blocks)), ["query", "prefix", "need"], scale).withColumnRenamed("vectors", "query_vectors")
-        return asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)).cast("array<bigint>"))).join(placed, ["size", "slot"])
+        return asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)).cast("array<bigint>"))).join(placed.hint("merge"), ["size", "slot"])
 
     passes = -(-max(1, (2 * top).bit_length()) // BIN_BITS)
     for shift in range((passes - 1) * BIN_BITS, -1, -BIN_BITS):

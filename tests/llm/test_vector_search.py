@@ -49,3 +49,9 @@ def test_rows_that_repeat_an_id(spark):
     rows = [(5, [1.0]), (5, [3.0]), (6, [2.0]), (6, [2.0]), (7, [1.0])]
     assert matches(spark, rows) == [(5, 1, 6, 3 * 2 * 256 ** 2), (5, 2, 6, 3 * 2 * 256 ** 2), (5, 3, 7, 3 * 256 ** 2)]
     assert matches(spark, []) == []
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id bigint, embedding array<double>")
+    found = top_matches(rows, F.col("vec_id") % 5 == 0)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().sparkPlan().toString()
