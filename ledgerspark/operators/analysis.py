@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import BALANCE_TYPE, fold_accents, parse_entry_date
 from ..tables import join_small
-from .prepare import ALL_YEARS, PreparedLedger, in_interval, prepared_entries
+from .prepare import ALL_YEARS, PreparedLedger, in_interval, nest_years, prepared_entries
 from .reconcile import (
     ACCOUNT_KEYS,
     COMPOSITION_CTES,
@@ -23,6 +23,7 @@ from .reconcile import (
     interval_documents,
     is_open,
     open_documents,
+    sum_years,
     supplier_composition,
 )
 
@@ -180,18 +181,17 @@ def open_invoice_aging(prep: PreparedLedger) -> DataFrame:
 def open_items_by_year_end(prep: PreparedLedger) -> DataFrame:
     """The all-years composition as it stood at the end of every year.
 
-    Each document-year group of the all-years interval is repeated for every
-    year end from its own year to the company's latest year, a bounded
-    fan-out, and then netted exactly as the composition is.
+    Each document, with its few years in one row, is repeated for every year
+    end of its company and summed up to it there, and then netted exactly as
+    the composition is.
     """
     bounds = prep.bounds.where(F.col("min_year").isNotNull()).select(
         "company", "min_year", "max_year")
-    kept = join_small(prep.partials.where(F.col("year").isNotNull()), bounds, "company").where(
-        in_interval(F.col("year"), F.col("min_year"), F.col("movement")))
-    spread = kept.withColumn("as_of_year", F.explode(F.sequence(F.col("year"), F.col("max_year"))))
+    year_ends = bounds.withColumn("as_of_year", F.explode(F.sequence("min_year", "max_year")))
+    documents = nest_years(prep.partials) if prep.documents is None else prep.documents
     keys = ["company", "as_of_year", "account_key"]
-    docs = spread.groupBy(*keys, "document").agg(
-        F.sum("signed").cast(BALANCE_TYPE).alias("balance"), F.min("first").alias("first"))
+    docs = sum_years(join_small(documents, year_ends, "company"), lambda group: (group["year"] <= F.col("as_of_year"))
+                     & in_interval(group["year"], F.col("min_year"), group["movement"]))
     accounts = docs.groupBy(*keys).agg(F.sum("balance").alias("account_balance")).where(
         is_open(F.col("account_balance")))
     return (docs.where(is_open(F.col("balance"))).join(accounts.select(*keys), keys, "left_semi")

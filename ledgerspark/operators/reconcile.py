@@ -2,8 +2,8 @@
 open-invoice composition and the control total.
 
 The composition is computed in fused form: the prepared document-year groups
-are summed per interval, account and document in one aggregation that also
-keeps each document's first line (``min`` over a (file, line) struct), and
+are nested by document and summed per interval within the row, together with
+the document's first line (the least (file, line) struct), and
 accounts that net to zero are removed with a semi-join against the account
 totals.  That join, not a window, is where a hot account meets the per-account
 totals, so adaptive execution can split its partition.
@@ -11,7 +11,9 @@ totals, so adaptive execution can split its partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import BALANCE_TYPE, format_brl
@@ -22,7 +24,9 @@ from .prepare import (
     PREPARED_ENTRIES_CTES,
     TOLERANCE,
     PreparedLedger,
+    in_interval,
     interval_partials,
+    nest_years,
     prepared_entries,
 )
 
@@ -37,12 +41,27 @@ def is_open(balance) -> F.Column:
 
 def interval_documents(prep: PreparedLedger) -> DataFrame:
     """Per interval, company, account and document: the exact balance, the
-    line count and the first line (file, line, supplier, date text)."""
-    return interval_partials(prep).groupBy(*DOCUMENT_KEYS).agg(
-        F.sum("signed").cast(BALANCE_TYPE).alias("balance"),
-        F.sum("entries").alias("entries"),
-        F.min("first").alias("first"),
-    )
+    line count and the first line (file, line, supplier, date text).
+
+    A document's few years stand in one row, so each interval is summed there
+    and nothing is shuffled once per interval."""
+    documents = nest_years(prep.partials) if prep.documents is None else prep.documents
+    return sum_years(join_small(documents, prep.cutoffs, "company"),
+                     lambda group: in_interval(group["year"], F.col("cutoff"), group["movement"])).select(
+        *DOCUMENT_KEYS, "balance", "entries", "first")
+
+
+def sum_years(documents: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+    """Add balance, line count and first line over the ``wanted`` groups of each row's ``years``; rows without any are dropped."""
+    def add(total: Column, group: Column) -> Column:
+        return F.coalesce(total + group["signed"], total, group["signed"]).cast(BALANCE_TYPE)
+
+    kept = documents.withColumn("years", F.filter("years", wanted)).where(F.size("years") > 0)
+    return kept.withColumns({
+        "balance": F.aggregate("years", F.lit(None).cast(BALANCE_TYPE), add),
+        "entries": F.aggregate("years", F.lit(0).cast("bigint"), lambda total, group: total + group["entries"]),
+        "first": F.array_min("years.first"),
+    })
 
 
 def account_balances(prep: PreparedLedger, documents: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from ledgerspark.operators import prepare
+from ledgerspark.operators import analysis, prepare, reconcile
 
 from .golden import STAGED_SCHEMA, staged_rows
 
@@ -11,3 +11,12 @@ def test_company_names_are_read_from_files_not_lines(spark):
     path = tempfile.mkdtemp(prefix="ledgerspark-names-") + "/staged"
     spark.createDataFrame(staged_rows(), STAGED_SCHEMA).write.parquet(path)
     assert not [f for f in prepare.company_names(spark.read.parquet(path)).inputFiles() if path in f]
+
+
+def test_documents_are_summed_per_interval_and_year_end_without_a_shuffle(spark):
+    prep = prepare.prepare(spark.createDataFrame(staged_rows(), STAGED_SCHEMA))
+    documents = reconcile.interval_documents(prep)
+    assert documents.count() and "hashpartitioning" not in documents._jdf.queryExecution().executedPlan().toString()
+    # Only the account totals and the join with them are left.
+    plan = analysis.open_items_by_year_end(prep)._jdf.queryExecution().executedPlan().toString()
+    assert "document" not in "".join(line.split("hashpartitioning")[1].split("),")[0] for line in plan.splitlines() if "hashpartitioning" in line)
