@@ -2,6 +2,7 @@
 
 import tempfile
 
+from ledgerspark import tables
 from ledgerspark.operators import analysis, prepare, reconcile
 
 from .golden import STAGED_SCHEMA, staged_rows
@@ -20,3 +21,14 @@ def test_documents_are_summed_per_interval_and_year_end_without_a_shuffle(spark)
     # Only the account totals and the join with them are left.
     plan = analysis.open_items_by_year_end(prep)._jdf.queryExecution().executedPlan().toString()
     assert "document" not in "".join(line.split("hashpartitioning")[1].split("),")[0] for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_lines_are_spread_by_their_number(spark, monkeypatch):
+    """Many small partitions are not joined again into ones that would not fit in memory."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 2)
+    staged = spark.createDataFrame(staged_rows(), STAGED_SCHEMA)
+    wanted = -(-staged.count() // 2)
+    assert wanted > spark.sparkContext.defaultParallelism
+    assert prepare.count_lines(staged) == staged.count()
+    met = tables.spread(staged, prepare.count_lines(staged), "source_file", "line_no")
+    assert met.rdd.getNumPartitions() == wanted
