@@ -3,7 +3,7 @@
 import tempfile
 
 from ledgerspark import tables
-from ledgerspark.operators import analysis, prepare, reconcile
+from ledgerspark.operators import analysis, history, prepare, reconcile
 
 from .golden import STAGED_SCHEMA, staged_rows
 
@@ -32,3 +32,9 @@ def test_lines_are_spread_by_their_number(spark, monkeypatch):
     assert prepare.count_lines(staged) == staged.count()
     met = tables.spread(staged, prepare.count_lines(staged), "source_file", "line_no")
     assert met.rdd.getNumPartitions() == wanted
+
+
+def test_the_history_moves_no_document_once_per_interval(spark):
+    spans = history.report_history(prepare.supplier_lines(spark.createDataFrame(staged_rows(), STAGED_SCHEMA)))
+    moved = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert moved and not [line for line in moved if "document" in line.split("hashpartitioning")[1].split("),")[0]]
