@@ -26,9 +26,12 @@ NUMERIC_KEY_PATTERN = r"^\s*\+?0*([0-9]+?)(?:\.0*|(\.[0-9]*[1-9])0*)?\s*$"
 AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # day/month/year with one or two digit day and month and a four digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-MIN_DATE_YEAR = 1677
-MAX_DATE_YEAR = 2262
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+MIN_DATE_YEAR = "1677"
+MAX_DATE_YEAR = "2262"
+
+# Digits that are canonical as they stand, as most keys are.
+PLAIN_KEY_PATTERN = r"^[1-9][0-9]*\z"
 
 
 def fill_placeholder(c: Column) -> Column:
@@ -42,12 +45,12 @@ def canonical_key(c: Column) -> Column:
     Non-numeric text ('NF-09', '-5', '1e3') is unchanged and long digit strings
     keep all their digits, so the result is exact text, never a float.
     """
-    return F.regexp_replace(c, NUMERIC_KEY_PATTERN, "$1$2")
+    return F.when(c.rlike(PLAIN_KEY_PATTERN), c).otherwise(F.regexp_replace(c, NUMERIC_KEY_PATTERN, "$1$2"))
 
 
 def amount_text(c: Column) -> Column:
     """Decimal commas become points and surrounding spaces go."""
-    return F.trim(F.regexp_replace(c, ",", "."))
+    return F.trim(F.replace(c, F.lit(","), F.lit(".")))
 
 
 def amount_readable(c: Column) -> Column:
@@ -68,9 +71,9 @@ def parse_amount(c: Column) -> Column:
 def parse_entry_date(c: Column) -> Column:
     """Posting date from day/month/year text; null unless it is a real date
     in years 1677 to 2262 ('31/02/2023', '01/02/23' and ISO text are null)."""
-    d = F.try_to_date(c, "d/M/yyyy")
-    ok = c.rlike(DATE_PATTERN) & F.year(d).between(MIN_DATE_YEAR, MAX_DATE_YEAR)
-    return F.when(ok, d)
+    year, month = F.substring_index(c, "/", -1), F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    ok = c.rlike(DATE_PATTERN) & year.between(MIN_DATE_YEAR, MAX_DATE_YEAR)
+    return F.when(ok, F.concat_ws("-", year, month, F.substring_index(c, "/", 1)).try_cast("date"))
 
 
 def is_credit(side: Column) -> Column:

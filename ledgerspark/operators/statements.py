@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import BALANCE_TYPE, parse_entry_date
-from ..tables import bounded, materialize
-from .numbering import number_rows
+from ..tables import bounded
 from .prepare import CLEAN_LEDGER_CTES, PREPARED_ENTRIES_CTES, TOLERANCE
 from .reconcile import COMPOSITION_CTES
 
@@ -29,19 +28,27 @@ def _total(column) -> F.Column:
 def supplier_statement(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every entry of each invoice in file and line order, with the balance after it.
 
-    Undocumented entries of a large supplier form one long invoice: it is
-    summed in blocks, and each block starts from the total of those before.
+    The entries of an invoice meet in one shuffle.  Undocumented entries of a
+    large supplier form one long invoice: it is summed in blocks of lines that
+    follow each other in a file, and each block starts from those before.
     """
-    placed = materialize(number_rows(entries, INVOICE, ["source_file", "line_no"]).withColumn(
-        "block", F.floor((F.col("position") - 1) / block_rows)))
+    # Sorting by a number first spares most comparisons of the keys' texts.
+    invoice = F.xxhash64(*INVOICE)
+    long = bounded(entries.groupBy(invoice.alias("invoice")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block_rows).select(
+        "invoice", F.lit(True).alias("long")))
+    block = F.when(F.col("long"), F.struct("source_file", F.floor(F.col("line_no") / block_rows).alias("part")))
+    placed = entries.withColumn("invoice", invoice).join(long, "invoice", "left").withColumn("block", block)
     amount = F.coalesce("signed", F.lit(0))
-    earlier = Window.partitionBy(*INVOICE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = placed.groupBy(*INVOICE, "block").agg(F.sum(amount).alias("total"))
-    carried = bounded(totals.withColumn("carried", F.sum("total").over(earlier)).where("block > 0").drop("total"))
-    inside = Window.partitionBy(*INVOICE, "block").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = placed.withColumn("running", F.sum(amount).over(inside)).join(carried, [*INVOICE, "block"], "left")
-    return running.select(*INVOICE, "position", "source_file", "line_no", "date_raw", "entry_type", "supplier", "signed",
-                          (F.col("running") + F.coalesce("carried", F.lit(0))).cast(BALANCE_TYPE).alias("running_balance"))
+    keys = ["invoice", *INVOICE, "block"]
+    inside = Window.partitionBy(*keys).orderBy("source_file", "line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.withColumns({"position": F.count(F.lit(1)).over(inside), "running": F.sum(amount).over(inside)})
+    totals = placed.where("long").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(amount).alias("total"))
+    earlier = Window.partitionBy("invoice", *INVOICE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = bounded(totals.select(*keys, F.sum("n").over(earlier).alias("skipped"), F.sum("total").over(earlier).alias("carried")))
+    return running.join(carried, keys, "left").select(
+        *INVOICE, (F.col("position") + F.coalesce("skipped", F.lit(0))).alias("position"), "source_file", "line_no", "date_raw",
+        "entry_type", "supplier", "signed",
+        (F.col("running") + F.coalesce("carried", F.lit(0))).cast(BALANCE_TYPE).alias("running_balance"))
 
 
 def trial_balance(ledger: DataFrame) -> DataFrame:
@@ -94,8 +101,9 @@ def reexport_impact(entries: DataFrame) -> DataFrame:
     Equal postings count as often as in the file that holds most of them.
     """
     posting = [*INVOICE, "entry_date", "signed"]
-    per_file = entries.where("signed is not null").withColumn("entry_date", parse_entry_date(F.col("date_raw"))).groupBy(
-        *posting, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    dated = entries.where("signed is not null").select(*INVOICE, parse_entry_date(F.col("date_raw")).alias("entry_date"), "signed", "source_file")
+    # Equal postings meet once, and are counted by file and in all where they are.
+    per_file = dated.repartition(*posting).groupBy(*posting, "source_file").agg(F.count(F.lit(1)).alias("n"))
     postings = per_file.groupBy(*posting).agg(F.sum("n").alias("n"), F.max("n").alias("once"))
     found = postings.groupBy(*INVOICE).agg(
         F.sum(F.col("signed") * F.col("n")).cast(BALANCE_TYPE).alias("reported"),

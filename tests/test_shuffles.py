@@ -3,7 +3,7 @@
 import tempfile
 
 from ledgerspark import tables
-from ledgerspark.operators import analysis, history, prepare, reconcile
+from ledgerspark.operators import analysis, history, prepare, reconcile, statements
 
 from .golden import STAGED_SCHEMA, staged_rows
 
@@ -38,3 +38,17 @@ def test_the_history_moves_no_document_once_per_interval(spark):
     spans = history.report_history(prepare.supplier_lines(spark.createDataFrame(staged_rows(), STAGED_SCHEMA)))
     moved = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert moved and not [line for line in moved if "document" in line.split("hashpartitioning")[1].split("),")[0]]
+
+
+def test_only_lines_staged_again_are_moved(spark):
+    staged = tables.materialize(spark.createDataFrame(staged_rows(), STAGED_SCHEMA).dropDuplicates(["source_file", "line_no"]))
+    lines = prepare.supplier_lines(staged)
+    assert lines.count() and "hashpartitioning(source_file" not in lines._jdf.queryExecution().executedPlan().toString()
+    twice = staged.union(staged.limit(3))
+    assert sorted(prepare.supplier_lines(twice).collect()) == sorted(lines.collect())
+
+
+def test_a_statement_does_not_store_its_entries_first(spark):
+    entries = prepare.prepared_entries(prepare.prepare(spark.createDataFrame(staged_rows(), STAGED_SCHEMA), summed=False))
+    plan = statements.supplier_statement(entries)._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan or "LocalTableScan" in plan
