@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions import BALANCE_TYPE, fold_accents, parse_entry_date
 from ..tables import join_small
-from .prepare import ALL_YEARS, PreparedLedger, in_interval, nest_years, prepared_entries
+from .prepare import ALL_YEARS, PreparedLedger, entries_within, in_interval, nest_years
 from .reconcile import (
     ACCOUNT_KEYS,
     COMPOSITION_CTES,
-    DOCUMENT_KEYS,
     account_balances,
     control_total,
     interval_documents,
@@ -159,9 +158,7 @@ def composition_control_gap(prep: PreparedLedger) -> DataFrame:
 
 def open_document_entries(prep: PreparedLedger) -> DataFrame:
     """The prepared lines behind every open invoice of the composition."""
-    docs = open_documents(prep).select(*DOCUMENT_KEYS)
-    entries = prepared_entries(prep)
-    return entries.join(docs, DOCUMENT_KEYS, "left_semi").select(
+    return entries_within(prep, open_documents(prep), ["company", "account_key", "document"]).select(
         "interval_label", "company", "account_key", "document", "source_file", "line_no",
         "year", "date_raw", "entry_type", "supplier", "signed")
 

@@ -24,10 +24,10 @@ from .prepare import (
     PREPARED_ENTRIES_CTES,
     TOLERANCE,
     PreparedLedger,
+    entries_within,
     in_interval,
     interval_partials,
     nest_years,
-    prepared_entries,
 )
 
 ACCOUNT_KEYS = ["interval_label", "company", "account_key"]
@@ -81,10 +81,8 @@ def open_accounts(balances: DataFrame) -> DataFrame:
 def entries_of_open_accounts(prep: PreparedLedger, accounts: DataFrame | None = None) -> DataFrame:
     """Prepared entries of open accounts only; settled accounts drop whole."""
     accounts = open_accounts(account_balances(prep)) if accounts is None else accounts
-    entries = prepared_entries(prep)
-    kept = entries.join(accounts.select(*ACCOUNT_KEYS), ACCOUNT_KEYS, "left_semi")
-    return kept.select("interval_label", "company", "source_file", "line_no",
-                       "account_key", "document", "signed")
+    return entries_within(prep, accounts, ["company", "account_key"]).select(
+        "interval_label", "company", "source_file", "line_no", "account_key", "document", "signed")
 
 
 def document_balances(prep: PreparedLedger, documents: DataFrame | None = None) -> DataFrame:

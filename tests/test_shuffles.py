@@ -52,3 +52,11 @@ def test_a_statement_does_not_store_its_entries_first(spark):
     entries = prepare.prepared_entries(prepare.prepare(spark.createDataFrame(staged_rows(), STAGED_SCHEMA), summed=False))
     plan = statements.supplier_statement(entries)._jdf.queryExecution().executedPlan().toString()
     assert "ExistingRDD" in plan or "LocalTableScan" in plan
+
+
+def test_entries_meet_their_accounts_and_invoices_once_for_all_intervals(spark):
+    prep = prepare.prepare(spark.createDataFrame(staged_rows(), STAGED_SCHEMA), keep=True)
+    for entries in (reconcile.entries_of_open_accounts(prep), analysis.open_document_entries(prep)):
+        joins = [line for line in entries._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+        # The cutoffs, which repeat a line for its intervals, are joined after everything else.
+        assert "(company" in joins[0] and "account_key" not in joins[0]
