@@ -3,7 +3,7 @@
 import tempfile
 
 from ledgerspark import tables
-from ledgerspark.operators import analysis, history, prepare, reconcile, statements
+from ledgerspark.operators import analysis, history, prepare, quality, reconcile, statements
 
 from .golden import STAGED_SCHEMA, staged_rows
 
@@ -60,3 +60,10 @@ def test_entries_meet_their_accounts_and_invoices_once_for_all_intervals(spark):
         joins = [line for line in entries._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
         # The cutoffs, which repeat a line for its intervals, are joined after everything else.
         assert "(company" in joins[0] and "account_key" not in joins[0]
+
+
+def test_equal_postings_meet_in_one_shuffle(spark):
+    prep = prepare.prepare(tables.materialize(spark.createDataFrame(staged_rows(), STAGED_SCHEMA).dropDuplicates(["source_file", "line_no"])),
+                           summed=False)
+    plan = quality.repeated_postings(prep)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
