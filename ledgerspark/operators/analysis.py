@@ -108,7 +108,7 @@ def opening_balance_rollforward(prep: PreparedLedger) -> DataFrame:
 def settled_accounts_with_open_documents(prep: PreparedLedger) -> DataFrame:
     """Accounts netting to zero although some of their documents are open."""
     documents = interval_documents(prep)
-    balances = account_balances(prep, documents)
+    balances = account_balances(prep)
     settled = balances.where(~is_open(F.col("balance")))
     open_docs = documents.where(is_open(F.col("balance")))
     per_account = open_docs.groupBy(*ACCOUNT_KEYS).agg(

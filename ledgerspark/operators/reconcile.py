@@ -52,22 +52,31 @@ def interval_documents(prep: PreparedLedger) -> DataFrame:
 
 
 def sum_years(documents: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """Add balance, line count and first line over the ``wanted`` groups of each row's ``years``; rows without any are dropped."""
+    """Add balance, line count and first line over the ``wanted`` groups of each row's ``years``; rows without any are dropped.
+
+    Most documents have a single group, which is taken as it stands: lists are only gone through where there are more."""
     def add(total: Column, group: Column) -> Column:
         return F.coalesce(total + group["signed"], total, group["signed"]).cast(BALANCE_TYPE)
 
-    kept = documents.withColumn("years", F.filter("years", wanted)).where(F.size("years") > 0)
+    single, only = F.size("years") == 1, F.get("years", F.lit(0))
+    kept = documents.where(F.when(single, wanted(only)).otherwise(F.exists("years", wanted))).withColumn(
+        "years", F.when(single, F.col("years")).otherwise(F.filter("years", wanted)))
     return kept.withColumns({
-        "balance": F.aggregate("years", F.lit(None).cast(BALANCE_TYPE), add),
-        "entries": F.aggregate("years", F.lit(0).cast("bigint"), lambda total, group: total + group["entries"]),
-        "first": F.array_min("years.first"),
+        "balance": F.when(single, only["signed"].cast(BALANCE_TYPE)).otherwise(F.aggregate("years", F.lit(None).cast(BALANCE_TYPE), add)),
+        "entries": F.when(single, only["entries"]).otherwise(
+            F.aggregate("years", F.lit(0).cast("bigint"), lambda total, group: total + group["entries"])),
+        "first": F.when(single, only["first"]).otherwise(F.array_min("years.first")),
     })
 
 
-def account_balances(prep: PreparedLedger, documents: DataFrame | None = None) -> DataFrame:
-    """Net balance and entry count of every supplier account per company and interval."""
-    documents = interval_documents(prep) if documents is None else documents
-    return documents.groupBy(*ACCOUNT_KEYS).agg(
+def account_balances(prep: PreparedLedger) -> DataFrame:
+    """Net balance and entry count of every supplier account per company and interval.
+
+    Accounts are summed by year first, so that only a few rows of each are moved and meet the intervals."""
+    years = prep.partials.where(F.col("year").isNotNull()).groupBy("company", "account_key", "year", "movement").agg(
+        F.sum("signed").alias("balance"), F.sum("entries").alias("entries"))
+    kept = join_small(years, prep.cutoffs, "company").where(in_interval(F.col("year"), F.col("cutoff"), F.col("movement")))
+    return kept.groupBy(*ACCOUNT_KEYS).agg(
         F.sum("balance").cast(BALANCE_TYPE).alias("balance"),
         F.sum("entries").alias("entries"),
     )
@@ -88,7 +97,7 @@ def entries_of_open_accounts(prep: PreparedLedger, accounts: DataFrame | None =
 def document_balances(prep: PreparedLedger, documents: DataFrame | None = None) -> DataFrame:
     """Balance per account and document, within open accounts, zeros included."""
     documents = interval_documents(prep) if documents is None else documents
-    accounts = open_accounts(account_balances(prep, documents))
+    accounts = open_accounts(account_balances(prep))
     kept = documents.join(accounts.select(*ACCOUNT_KEYS), ACCOUNT_KEYS, "left_semi")
     return kept.select(*DOCUMENT_KEYS, "balance")
 
@@ -121,7 +130,7 @@ def filter_open_items(balances: DataFrame) -> DataFrame:
 def open_documents(prep: PreparedLedger, documents: DataFrame | None = None) -> DataFrame:
     """Fused composition: open documents of open accounts, with first line."""
     documents = interval_documents(prep) if documents is None else documents
-    accounts = open_accounts(account_balances(prep, documents))
+    accounts = open_accounts(account_balances(prep))
     return (documents.where(is_open(F.col("balance")))
             .join(accounts.select(*ACCOUNT_KEYS), ACCOUNT_KEYS, "left_semi"))
 

@@ -67,3 +67,11 @@ def test_equal_postings_meet_in_one_shuffle(spark):
                            summed=False)
     plan = quality.repeated_postings(prep)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning") == 1
+
+
+def test_accounts_are_summed_before_they_meet_the_intervals(spark):
+    """No document is moved or gone through to find the open accounts."""
+    prep = prepare.prepare(spark.createDataFrame(staged_rows(), STAGED_SCHEMA), keep=True, summed=False)
+    plan = reconcile.account_balances(prep)._jdf.queryExecution().executedPlan().toString()
+    moved = [line.split("hashpartitioning")[1].split("),")[0] for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and "document" not in "".join(moved) and "filter(years" not in plan
